@@ -95,15 +95,10 @@ def with_clock(tickets: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def ticket_rows(export_rows: DataFrame, export_files: DataFrame) -> DataFrame:
-    """Typed tickets of every landed file, one per distinct (file_id, row_no), with the file's
-    ``mailbox``, ``as_of`` and ``cutoff`` and the ``status`` label against that clock.
-
-    Output columns: :data:`TICKET_COLUMNS` plus ``mailbox``, ``as_of``, ``cutoff``,
-    ``deadline_cell`` (position 21 after the missing-value rule) and ``width`` (cell count)."""
-    files = file_attributes(export_files)
-    joined = export_rows.join(files, "file_id")
-    typed = joined.select(
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Type sheet rows that already carry their file's attributes (``file_id``, ``row_no``,
+    ``cells``, ``class_idx``, ``mailbox``, ``as_of``, ``cutoff``); no de-duplication."""
+    return rows.select(
         "file_id",
         "row_no",
         "mailbox",
@@ -113,7 +108,16 @@ def ticket_rows(export_rows: DataFrame, export_files: DataFrame) -> DataFrame:
         null_if_missing(cell(F.col("cells"), 21)).alias("deadline_cell"),
         F.size("cells").alias("width"),
     )
-    return with_clock(distinct_rows(typed))
+
+
+def ticket_rows(export_rows: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Typed tickets of every landed file, one per distinct (file_id, row_no), with the file's
+    ``mailbox``, ``as_of`` and ``cutoff`` and the ``status`` label against that clock.
+
+    Output columns: :data:`TICKET_COLUMNS` plus ``mailbox``, ``as_of``, ``cutoff``,
+    ``deadline_cell`` (position 21 after the missing-value rule) and ``width`` (cell count)."""
+    joined = export_rows.join(file_attributes(export_files), "file_id")
+    return with_clock(distinct_rows(typed_rows(joined)))
 
 
 def landed_files(export_rows: DataFrame, export_files: DataFrame) -> DataFrame:
