@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from slaboard import config
 
-LONG_ZERO = F.lit(0).cast("long")
+
+
+def long_zero() -> Column:
+    return F.lit(0).cast("long")
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n", drop_null_keys: bool = True) -> DataFrame:
@@ -61,7 +64,7 @@ def _seed(groups: DataFrame, by: Sequence[str], keys: Sequence[str], measures: S
     return groups.select(
         *by,
         *[F.lit(None).cast("string").alias(k) for k in keys],
-        *[LONG_ZERO.alias(m) for m in measures],
+        *[long_zero().alias(m) for m in measures],
     )
 
 
@@ -159,4 +162,4 @@ def merge_counts(frames: Sequence[DataFrame], keys: Sequence[str], measures: Seq
 
 def global_totals(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """One ungrouped row of counts; every count is 0 (not null) on empty input."""
-    return df.agg(*[F.coalesce(expr, LONG_ZERO).alias(name) for name, expr in measures.items()])
+    return df.agg(*[F.coalesce(expr, long_zero()).alias(name) for name, expr in measures.items()])
