@@ -54,12 +54,14 @@ def spreadsheet_attachments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-NEWEST_ORDER = [F.desc("received_at"), F.asc("message_id")]
+def newest_order() -> list[Column]:
+    """Newest first; ties by message id ascending."""
+    return [F.desc("received_at"), F.asc("message_id")]
 
 
 def newest_messages(spark: SparkSession, root: str, k: int = config.NEWEST_MESSAGES) -> DataFrame:
     """The ``k`` most recently received messages of each mailbox (ties by id)."""
-    top = top_k(messages_of(spark, root), ["mailbox"], NEWEST_ORDER, k)
+    top = top_k(messages_of(spark, root), ["mailbox"], newest_order(), k)
     return top.select("mailbox", "rank", "message_id", "received_at")
 
 
@@ -68,7 +70,7 @@ def first_match(spark: SparkSession, root: str) -> DataFrame:
     (null when it has none; older mails of the day are not tried)."""
     m = messages_of(spark, root).filter(mail.is_export_mail())
     m = m.withColumn("received_date", utc_date(F.col("received_at")))
-    first = top_k(m, ["mailbox", "received_date"], NEWEST_ORDER, 1)
+    first = top_k(m, ["mailbox", "received_date"], newest_order(), 1)
     att = mail.first_spreadsheet(F.col("attachments"))
     return first.select(
         "mailbox", "received_date", "message_id",
@@ -116,8 +118,8 @@ def select_exports(runs: DataFrame, msgs: DataFrame, files: DataFrame,
         (F.col("received_at") >= F.col("started_utc") - F.make_dt_interval(F.lit(days)))
         & (F.col("received_at") <= F.col("started_utc"))
     )
-    newest = top_k(pairs, ["run_id"], NEWEST_ORDER, k, "_rank")
-    chosen = top_k(newest.filter(mail.is_export_mail()), ["run_id"], NEWEST_ORDER, 1, "_pick")
+    newest = top_k(pairs, ["run_id"], newest_order(), k, "_rank")
+    chosen = top_k(newest.filter(mail.is_export_mail()), ["run_id"], newest_order(), 1, "_pick")
     att = mail.first_spreadsheet(F.col("attachments"))
     picked = chosen.select(
         "run_id", "mailbox", "started_utc", "message_id", "received_at",
