@@ -9,31 +9,11 @@ from pyspark.sql import functions as F
 from slaboard import config
 from slaboard.functions.text import strip_ws
 
-_TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+_TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?$"
 # d.M.yyyy with '.', '/' or '-' used twice, then an optional time.
-_DAY_FIRST = r"^([0-9]{1,2})([./-])([0-9]{1,2})\2([0-9]{4})" + _TIME
+_DAY_FIRST = r"^[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4}" + _TIME
 # yyyy-MM-dd, then an optional time.
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME
-
-
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _timestamp(text: Column, pattern: str, year: int, month: int, day: int, first_time: int) -> Column:
-    hour = F.coalesce(F.nullif(_group(text, pattern, first_time), F.lit("")), F.lit("0")).try_cast("int")
-    minute = F.coalesce(F.nullif(_group(text, pattern, first_time + 1), F.lit("")), F.lit("0")).try_cast("int")
-    second = F.coalesce(F.nullif(_group(text, pattern, first_time + 2), F.lit("")), F.lit("0")).try_cast("int")
-    value = F.try_make_timestamp_ntz(
-        _group(text, pattern, year).try_cast("int"),
-        _group(text, pattern, month).try_cast("int"),
-        _group(text, pattern, day).try_cast("int"),
-        hour,
-        minute,
-        second,
-    )
-    # make_timestamp rolls second 60 over to the next minute; the text format does not allow it.
-    return F.when(text.rlike(pattern) & (second < 60), value)
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME
 
 
 def parse_dayfirst(col: Column) -> Column:
@@ -42,11 +22,31 @@ def parse_dayfirst(col: Column) -> Column:
     Accepts ``d.M.yyyy`` (separator ``.``, ``/`` or ``-``, the same twice) or ``yyyy-MM-dd``,
     each optionally followed by one space and ``H:mm`` or ``H:mm:ss``. Impossible values
     (31 February, month 13, hour 24) and any other shape give null. Each value is read on its
-    own; no format is guessed from other rows, and the session time zone plays no part."""
+    own; no format is guessed from other rows, and the session time zone plays no part.
+
+    One pattern test per shape; the digit groups are split out once and assembled with
+    ``try_make_timestamp_ntz``, which rejects impossible dates and times. The shape only picks
+    which group is the year and which the day, so the stripped text and its split stay outside
+    conditional branches and are computed once per row."""
     text = strip_ws(col)
-    return F.coalesce(
-        _timestamp(text, _DAY_FIRST, 4, 3, 1, 5),
-        _timestamp(text, _ISO, 1, 2, 3, 4),
+    parts = F.split(text, "[^0-9]+")
+    iso = text.rlike(_ISO)
+    day_first = text.rlike(_DAY_FIRST)
+
+    def part(index: Column | int) -> Column:
+        idx = F.lit(index) if isinstance(index, int) else index
+        return F.coalesce(F.get(parts, idx).try_cast("int"), F.lit(0))
+
+    second = part(5)
+    # A text of neither shape, or second 60 (which make_timestamp would roll over), gives null.
+    valid_second = F.when((iso | day_first) & (second < 60), second)
+    return F.try_make_timestamp_ntz(
+        part(F.when(iso, 0).otherwise(2)),
+        part(1),
+        part(F.when(iso, 2).otherwise(0)),
+        part(3),
+        part(4),
+        valid_second,
     )
 
 

@@ -109,24 +109,33 @@ def select_exports(runs: DataFrame, msgs: DataFrame, files: DataFrame,
 
     Runs meet messages through an equi-join on (mailbox, UTC day) over the days the look-back
     can touch, so each run pairs only with its own mailbox's mail of those days."""
-    recent = msgs.filter(F.coalesce(F.col("has_attachments"), F.lit(False))).withColumn("_day", utc_day(F.col("received_at")))
+    # Only headers and the first spreadsheet's metadata travel through the shuffles; the
+    # (possibly large) base64 body is joined back for the one attachment each run picks.
+    att = mail.first_spreadsheet(F.col("attachments"))
+    headers = msgs.filter(F.coalesce(F.col("has_attachments"), F.lit(False))).select(
+        "mailbox", "message_id", "received_at", "subject", "sender",
+        att["id"].alias("attachment_id"), att["name"].alias("attachment_name"),
+        mail.has_body(att).alias("has_body"), att["url"].alias("_url"),
+        utc_day(F.col("received_at")).alias("_day"),
+    )
     run_days = runs.select(
         "run_id", "mailbox", "started_utc",
         F.explode(F.sequence(utc_day(F.col("started_utc")) - days, utc_day(F.col("started_utc")))).alias("_day"),
     )
-    pairs = run_days.join(recent, ["mailbox", "_day"]).filter(
+    pairs = run_days.join(headers, ["mailbox", "_day"]).filter(
         (F.col("received_at") >= F.col("started_utc") - F.make_dt_interval(F.lit(days)))
         & (F.col("received_at") <= F.col("started_utc"))
     )
     newest = top_k(pairs, ["run_id"], newest_order(), k, "_rank")
     chosen = top_k(newest.filter(mail.is_export_mail()), ["run_id"], newest_order(), 1, "_pick")
-    att = mail.first_spreadsheet(F.col("attachments"))
-    picked = chosen.select(
-        "run_id", "mailbox", "started_utc", "message_id", "received_at",
-        att["id"].alias("attachment_id"), att["name"].alias("attachment_name"),
-        mail.has_body(att).alias("has_body"), att["body"].alias("body"), att["url"].alias("_url"),
-    ).filter(F.col("attachment_id").isNotNull() | F.col("attachment_name").isNotNull())
-    picked = picked.withColumn("pending_url", F.when(~F.col("has_body"), F.col("_url"))).drop("_url")
+    picked = chosen.filter(F.col("attachment_id").isNotNull() | F.col("attachment_name").isNotNull()).select(
+        "run_id", "mailbox", "started_utc", "message_id", "received_at", "attachment_id", "attachment_name",
+        "has_body", F.when(~F.col("has_body"), F.col("_url")).alias("pending_url"),
+    )
+    bodies = mail.indexed_attachments(msgs.select("message_id", "attachments")).select(
+        "message_id", F.col("att.id").alias("attachment_id"), F.col("att.body").alias("body")
+    ).dropDuplicates(["message_id", "attachment_id"])
+    picked = picked.join(bodies, ["message_id", "attachment_id"], "left")
     keys = files.filter(F.col("message_id").isNotNull()).select("message_id", "attachment_id", "file_id")
     return picked.join(keys, ["message_id", "attachment_id"], "left")
 

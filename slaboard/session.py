@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned around: adaptive execution re-plans joins from measured sizes
 # (a broadcast only below the threshold), coalesces small shuffle partitions and splits skewed
@@ -44,3 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/slaboard/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a folder of the running job under the shared folder)
+    and read it back: later actions reuse the written rows instead of recomputing the plan,
+    and a lost executor costs a re-read rather than a recomputation of the whole lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -26,8 +26,10 @@ def write_partitions(table: DataFrame, partitions: DataFrame, path: str,
     rows = table.withColumn(MARKER, F.lit(False))
     markers = partitions.withColumn(MARKER, F.lit(True))
     out = rows.unionByName(markers, allowMissingColumns=True)
+    # Rebalance: adaptive execution packs small partitions into few files and splits a hot
+    # (mailbox, date) over several tasks.
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", *keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(path)

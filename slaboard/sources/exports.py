@@ -95,29 +95,58 @@ def with_clock(tickets: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
-    """Type sheet rows that already carry their file's attributes (``file_id``, ``row_no``,
-    ``cells``, ``class_idx``, ``mailbox``, ``as_of``, ``cutoff``); no de-duplication."""
+def raw_rows(rows: DataFrame) -> DataFrame:
+    """Cheap projection of sheet rows that carry their file's attributes (``file_id``,
+    ``row_no``, ``cells``, ``class_idx``, ``mailbox``, ``as_of``, ``cutoff``): the report cells
+    as raw text, the classification cell, and the row width."""
     return rows.select(
         "file_id",
         "row_no",
         "mailbox",
         "as_of",
         "cutoff",
-        *typed_cells(F.col("cells"), F.col("class_idx")),
-        null_if_missing(cell(F.col("cells"), 21)).alias("deadline_cell"),
+        *[cell(F.col("cells"), pos).alias(f"_raw_{name}") for name, pos, _ in config.POSITIONAL_COLUMNS],
+        cell(F.col("cells"), F.col("class_idx")).alias("_raw_classification"),
         F.size("cells").alias("width"),
     )
 
 
+def typed_from_raw(raw: DataFrame) -> DataFrame:
+    """Apply the missing-value rule and parse the deadline on :func:`raw_rows` output."""
+    cols = []
+    for name, _, _ in config.POSITIONAL_COLUMNS:
+        value = null_if_missing(F.col(f"_raw_{name}"))
+        cols.append(parse_dayfirst(value).alias("deadline") if name == "deadline_text" else value.alias(name))
+    return raw.select(
+        "file_id",
+        "row_no",
+        "mailbox",
+        "as_of",
+        "cutoff",
+        *cols,
+        null_if_missing(F.col("_raw_classification")).alias("classification"),
+        null_if_missing(F.col("_raw_deadline_text")).alias("deadline_cell"),
+        "width",
+    )
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Type sheet rows that already carry their file's attributes; no de-duplication."""
+    return typed_from_raw(raw_rows(rows))
+
+
 def ticket_rows(export_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     """Typed tickets of every landed file, one per distinct (file_id, row_no), with the file's
     ``mailbox``, ``as_of`` and ``cutoff`` and the ``status`` label against that clock.
 
     Output columns: :data:`TICKET_COLUMNS` plus ``mailbox``, ``as_of``, ``cutoff``,
-    ``deadline_cell`` (position 21 after the missing-value rule) and ``width`` (cell count)."""
+    ``deadline_cell`` (position 21 after the missing-value rule) and ``width`` (cell count).
+
+    Only the cheap cell extraction runs before the de-duplicating shuffle; the text rules and
+    date parsing run after it, spread over the shuffle partitions."""
     joined = export_rows.join(file_attributes(export_files), "file_id")
-    return with_clock(distinct_rows(typed_rows(joined)))
+    unique = distinct_rows(raw_rows(joined))
+    return with_clock(typed_from_raw(unique))
 
 
 def landed_files(export_rows: DataFrame, export_files: DataFrame) -> DataFrame:
