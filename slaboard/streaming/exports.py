@@ -32,7 +32,10 @@ def read_rows_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
                      files_per_trigger: int | None = None) -> DataFrame:
     """Sheet rows streamed from the Parquet files of ``folder`` whose names match ``pattern``,
     picked up as they land."""
-    reader = spark.readStream.schema(EXPORT_ROWS_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (
+        spark.readStream.schema(EXPORT_ROWS_SCHEMA).option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

@@ -40,7 +40,10 @@ def latest_export_per_day(pages: DataFrame) -> DataFrame:
 def start(spark: SparkSession, folder: str, pattern: str, target: str, checkpoint: str,
           files_per_trigger: int | None = None, available_now: bool = True):
     """Start following listing pages landing in ``folder`` (file names matching ``pattern``)."""
-    reader = spark.readStream.schema(MAIL_PAGES_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (
+        spark.readStream.schema(MAIL_PAGES_SCHEMA).option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     result = latest_export_per_day(reader.parquet(folder))
