@@ -347,6 +347,126 @@ ENSURE_COLUMNS_SQL = (
     + "]) AS name) WHERE header IS NOT NULL"
 )
 
+# Per ticket and export: the ticket's lowest-numbered row, in export-time order.
+_APPEAR = """,
+appear AS (
+  SELECT * FROM tickets WHERE ticket_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mailbox, ticket_id, file_id ORDER BY row_no) = 1
+),
+seq AS (
+  SELECT *, lag(deadline) OVER w AS prev_deadline, lag(technician) OVER w AS prev_technician,
+    row_number() OVER w = 1 AS is_first,
+    technician IS NOT DISTINCT FROM lag(technician) OVER w AND order_status IS NOT DISTINCT FROM lag(order_status) OVER w
+      AND queue IS NOT DISTINCT FROM lag(queue) OVER w AND deadline IS NOT DISTINCT FROM lag(deadline) OVER w AS same
+  FROM appear WINDOW w AS (PARTITION BY mailbox, ticket_id ORDER BY as_of, file_id)
+),
+landed_files AS (SELECT DISTINCT mailbox, file_id, as_of FROM tickets)"""
+
+TICKET_LIFECYCLE_SQL = _with(_APPEAR + f""",
+life AS (
+  SELECT mailbox, ticket_id, MIN(as_of) AS first_seen, MAX(as_of) AS last_seen, CAST(COUNT(*) AS BIGINT) AS files_seen,
+    first(reported_at ORDER BY as_of, file_id) AS reported_text
+  FROM appear GROUP BY mailbox, ticket_id
+),
+parsed_life AS (SELECT *, {parse_dayfirst_sql("reported_text")} AS reported FROM life)
+SELECT mailbox, ticket_id, reported, first_seen, last_seen, files_seen,
+  (epoch(last_seen) - epoch(reported)) / 86400.0 AS age_days
+FROM parsed_life""")
+
+DEADLINE_EXTENSIONS_SQL = _with(_APPEAR + """
+SELECT mailbox, ticket_id, file_id, prev_deadline AS previous_deadline, deadline,
+  (epoch(deadline) - epoch(prev_deadline)) / 3600.0 AS shift_hours
+FROM seq WHERE deadline IS NOT NULL AND prev_deadline IS NOT NULL AND deadline <> prev_deadline""")
+
+TECHNICIAN_REASSIGNMENTS_SQL = _with(_APPEAR + """
+SELECT mailbox, ticket_id, file_id, prev_technician AS from_technician, technician AS to_technician
+FROM seq WHERE technician IS NOT NULL AND prev_technician IS NOT NULL AND technician <> prev_technician""")
+
+TICKET_HISTORY_SCD_SQL = _with(_APPEAR + """,
+versions AS (SELECT * FROM seq WHERE is_first OR NOT same)
+SELECT mailbox, ticket_id, as_of AS valid_from,
+  lead(as_of) OVER (PARTITION BY mailbox, ticket_id ORDER BY as_of, file_id) AS valid_to,
+  technician, order_status, queue, deadline,
+  lead(as_of) OVER (PARTITION BY mailbox, ticket_id ORDER BY as_of, file_id) IS NULL AS is_current
+FROM versions""")
+
+_CURRENT = _APPEAR + """,
+latest_file AS (SELECT mailbox, first(file_id ORDER BY as_of DESC, file_id DESC) AS latest FROM landed_files GROUP BY mailbox),
+cur AS (
+  SELECT mailbox, ticket_id, MIN(as_of) AS first_seen, MAX(as_of) AS last_seen,
+    first(file_id ORDER BY as_of DESC, file_id DESC) AS last_file_id,
+    first(technician ORDER BY as_of DESC, file_id DESC) AS technician,
+    first(order_status ORDER BY as_of DESC, file_id DESC) AS order_status,
+    first(queue ORDER BY as_of DESC, file_id DESC) AS queue,
+    first(region ORDER BY as_of DESC, file_id DESC) AS region,
+    first(deadline ORDER BY as_of DESC, file_id DESC) AS deadline
+  FROM appear GROUP BY mailbox, ticket_id
+),
+state AS (SELECT c.*, c.last_file_id <> l.latest AS closed FROM cur c JOIN latest_file l USING (mailbox))"""
+
+TICKET_CURRENT_UPSERT_SQL = _with(_CURRENT + """
+SELECT mailbox, ticket_id, first_seen, last_seen, technician, order_status, queue, region, deadline, closed FROM state""")
+
+CLOSURE_DEADLINE_CHECK_SQL = _with(_CURRENT + """
+SELECT s.mailbox, s.ticket_id, s.last_seen,
+  (SELECT MIN(f.as_of) FROM landed_files f WHERE f.mailbox = s.mailbox AND f.as_of > s.last_seen) AS gone_by,
+  s.deadline,
+  CASE WHEN s.deadline IS NULL THEN 'unknown'
+       WHEN (SELECT MIN(f.as_of) FROM landed_files f WHERE f.mailbox = s.mailbox AND f.as_of > s.last_seen) <= s.deadline THEN 'met'
+       WHEN s.deadline < s.last_seen THEN 'missed'
+       ELSE 'unknown' END AS outcome
+FROM state s WHERE s.closed""")
+
+EXPORT_DIFF_SQL = _with(_APPEAR + """,
+prev AS (
+  SELECT a.mailbox, a.file_id,
+    (SELECT b.file_id FROM landed_files b WHERE b.mailbox = a.mailbox AND b.as_of < a.as_of
+     ORDER BY b.as_of DESC, b.file_id DESC LIMIT 1) AS prev_file_id
+  FROM landed_files a
+),
+sets AS (SELECT DISTINCT file_id, ticket_id FROM tickets WHERE ticket_id IS NOT NULL)
+SELECT p.mailbox, p.file_id, p.prev_file_id,
+  CAST((SELECT COUNT(*) FROM sets s WHERE s.file_id = p.file_id
+        AND NOT EXISTS (SELECT 1 FROM sets t WHERE t.file_id = p.prev_file_id AND t.ticket_id = s.ticket_id)) AS BIGINT) AS new_tickets,
+  CAST((SELECT COUNT(*) FROM sets s WHERE s.file_id = p.prev_file_id
+        AND NOT EXISTS (SELECT 1 FROM sets t WHERE t.file_id = p.file_id AND t.ticket_id = s.ticket_id)) AS BIGINT) AS gone_tickets,
+  CAST((SELECT COUNT(*) FROM sets s WHERE s.file_id = p.file_id
+        AND EXISTS (SELECT 1 FROM sets t WHERE t.file_id = p.prev_file_id AND t.ticket_id = s.ticket_id)) AS BIGINT) AS kept_tickets
+FROM prev p WHERE p.prev_file_id IS NOT NULL""")
+
+NEW_BREACHES_SQL = _with(_APPEAR + f""",
+prev AS (
+  SELECT a.file_id, (SELECT MAX(b.as_of) FROM landed_files b WHERE b.mailbox = a.mailbox AND b.as_of < a.as_of) AS prev_as_of
+  FROM landed_files a
+)
+SELECT t.mailbox, t.file_id, t.region, CAST(COUNT(*) AS BIGINT) AS newly_breached
+FROM tickets t JOIN prev p USING (file_id)
+WHERE p.prev_as_of IS NOT NULL AND {ACTIVE_SSOD} AND t.outage_id IS NULL AND t.region IS NOT NULL
+  AND t.deadline >= p.prev_as_of AND t.deadline < t.as_of
+GROUP BY t.mailbox, t.file_id, t.region""")
+
+OUTAGE_IMPACT_SQL = _with(""",
+linked AS (SELECT * FROM tickets WHERE outage_id IS NOT NULL),
+per_file AS (SELECT mailbox, outage_id, file_id, COUNT(*) AS n FROM linked GROUP BY ALL),
+classes AS (SELECT mailbox, outage_id, outage_class, COUNT(*) AS n FROM linked WHERE outage_class IS NOT NULL GROUP BY ALL),
+mode AS (SELECT mailbox, outage_id, first(outage_class ORDER BY n DESC, outage_class) AS outage_class FROM classes GROUP BY ALL)
+SELECT l.mailbox, l.outage_id, MIN(l.as_of) AS first_seen, MAX(l.as_of) AS last_seen,
+  CAST(COUNT(DISTINCT l.ticket_id) AS BIGINT) AS tickets,
+  CAST((SELECT MAX(n) FROM per_file p WHERE p.mailbox = l.mailbox AND p.outage_id = l.outage_id) AS BIGINT) AS peak,
+  (SELECT m.outage_class FROM mode m WHERE m.mailbox = l.mailbox AND m.outage_id = l.outage_id) AS outage_class
+FROM linked l GROUP BY l.mailbox, l.outage_id""")
+
+BREACH_RATE_BY_CATEGORY_SQL = _with(""",
+per_ticket AS (
+  SELECT mailbox, ticket_id, first(category ORDER BY as_of, file_id, row_no) AS category,
+    bool_or(COALESCE(deadline < as_of, false)) AS breached
+  FROM tickets WHERE ticket_id IS NOT NULL GROUP BY mailbox, ticket_id
+)
+SELECT mailbox, category, CAST(COUNT(*) AS BIGINT) AS tickets,
+  CAST(COUNT(*) FILTER (WHERE breached) AS BIGINT) AS breached_tickets,
+  COUNT(*) FILTER (WHERE breached) / COUNT(*) AS rate
+FROM per_ticket WHERE category IS NOT NULL GROUP BY mailbox, category""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classified_tickets": CLASSIFIED_TICKETS_SQL,
@@ -379,4 +499,14 @@ REFERENCE_SQL = {
     "technician_breach_ranking": TECHNICIAN_BREACH_RANKING_SQL,
     "backlog_trend": BACKLOG_TREND_SQL,
     "ensure_columns": ENSURE_COLUMNS_SQL,
+    "ticket_lifecycle": TICKET_LIFECYCLE_SQL,
+    "deadline_extensions": DEADLINE_EXTENSIONS_SQL,
+    "technician_reassignments": TECHNICIAN_REASSIGNMENTS_SQL,
+    "ticket_history_scd": TICKET_HISTORY_SCD_SQL,
+    "ticket_current_upsert": TICKET_CURRENT_UPSERT_SQL,
+    "closure_deadline_check": CLOSURE_DEADLINE_CHECK_SQL,
+    "export_diff": EXPORT_DIFF_SQL,
+    "new_breaches": NEW_BREACHES_SQL,
+    "outage_impact": OUTAGE_IMPACT_SQL,
+    "breach_rate_by_category": BREACH_RATE_BY_CATEGORY_SQL,
 }

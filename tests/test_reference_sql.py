@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from conftest import normalize, spark_rows
-from slaboard.plans import per_export, quality, reports, rows
+from slaboard.plans import history, per_export, quality, reports, rows
 from slaboard.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
@@ -40,6 +40,16 @@ QUERIES = {
     "technician_breach_ranking": per_export.technician_breach_ranking,
     "backlog_trend": per_export.backlog_trend,
     "ensure_columns": rows.ensure_columns,
+    "ticket_lifecycle": history.ticket_lifecycle,
+    "deadline_extensions": history.deadline_extensions,
+    "technician_reassignments": history.technician_reassignments,
+    "ticket_history_scd": history.ticket_history_scd,
+    "ticket_current_upsert": history.ticket_current_upsert,
+    "closure_deadline_check": history.closure_deadline_check,
+    "export_diff": per_export.export_diff,
+    "new_breaches": per_export.new_breaches,
+    "outage_impact": history.outage_impact,
+    "breach_rate_by_category": history.breach_rate_by_category,
 }
 
 
