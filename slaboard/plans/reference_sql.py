@@ -467,6 +467,65 @@ SELECT mailbox, category, CAST(COUNT(*) AS BIGINT) AS tickets,
   COUNT(*) FILTER (WHERE breached) / COUNT(*) AS rate
 FROM per_ticket WHERE category IS NOT NULL GROUP BY mailbox, category""")
 
+NORMALIZE_LABEL_SQL = f"""
+SELECT field, raw, upper(regexp_replace(raw, {_WS}, '', 'g')) AS normalized FROM (
+  SELECT DISTINCT 'region' AS field, cells[17] AS raw FROM export_rows WHERE cells[17] IS NOT NULL
+  UNION SELECT DISTINCT 'technician', cells[19] FROM export_rows WHERE cells[19] IS NOT NULL
+)"""
+
+REGION_LABEL_VARIANTS_SQL = f"""
+SELECT normalized, list_sort(list(DISTINCT raw)) AS variants, CAST(COUNT(*) AS BIGINT) AS rows FROM (
+  SELECT cells[17] AS raw, upper(regexp_replace(cells[17], {_WS}, '', 'g')) AS normalized
+  FROM export_rows WHERE cells[17] IS NOT NULL
+) GROUP BY normalized HAVING COUNT(DISTINCT raw) >= 2"""
+
+HEADER_DRIFT_SQL = """
+WITH h AS (SELECT file_id, header FROM export_files WHERE header IS NOT NULL),
+cells AS (SELECT file_id, CAST(i - 1 AS INTEGER) AS position, header[i] AS found
+          FROM h, range(1, len(header) + 1) t(i) WHERE i <= 22),
+counts AS (SELECT position, found, COUNT(*) AS n FROM cells GROUP BY ALL),
+expected AS (SELECT position, first(found ORDER BY n DESC, found) AS expected FROM counts GROUP BY position),
+grid AS (SELECT file_id, CAST(len(header) AS INTEGER) AS width, CAST(p AS INTEGER) AS position FROM h, range(0, 22) t(p))
+SELECT g.file_id, g.position, e.expected, c.found, g.width
+FROM grid g JOIN expected e USING (position) LEFT JOIN cells c ON c.file_id = g.file_id AND c.position = g.position
+WHERE c.found IS DISTINCT FROM e.expected"""
+
+SHARE_PERCENT_SQL = _with(f""",
+r AS (
+  SELECT file_id, region,
+    CAST(COUNT(*) FILTER (WHERE {_INDIVIDUAL_DUE}) AS BIGINT) AS part,
+    COUNT(*) FILTER (WHERE {ACTIVE_SSOD} AND outage_id IS NULL AND technician IS NOT NULL AND deadline IS NOT NULL
+                       AND deadline <> as_of) AS individual,
+    CAST(COUNT(*) FILTER (WHERE {_OUTAGE_DUE}) AS BIGINT) AS other
+  FROM tickets WHERE region IS NOT NULL GROUP BY file_id, region
+),
+s AS (
+  SELECT file_id, region, part, other, CASE WHEN part + other > 0
+    THEN round_even(CAST(part AS DOUBLE) / (part + other) * 100 * 100, 0) / 100 END AS share
+  FROM r WHERE individual > 0 OR other > 0
+)
+SELECT *, CASE WHEN share IS NULL THEN NULL
+  ELSE regexp_replace(printf('%.2f', share), '(\\.\\d)0$', '\\1') || '%' END AS share_text FROM s""")
+
+_KPI_ROWS = "WITH kpi AS (" + KPI_SUMMARY_SQL + ")"
+
+METRICS_TO_ROWS_SQL = _KPI_ROWS + """
+SELECT file_id, 1 AS ordinal, 'open_total' AS metric, CAST(open_total AS VARCHAR) AS value FROM kpi
+UNION ALL SELECT file_id, 2, 'due_today', CAST(due_today AS VARCHAR) FROM kpi
+UNION ALL SELECT file_id, 3, 'individual_due', CAST(individual_due AS VARCHAR) FROM kpi
+UNION ALL SELECT file_id, 4, 'outage_due', CAST(outage_due AS VARCHAR) FROM kpi
+UNION ALL SELECT file_id, 5, 'individual_share', share_text FROM kpi"""
+
+LOOKUP_METRIC_SQL = _KPI_ROWS + """
+SELECT file_id, CAST(open_total AS BIGINT) AS open_total, CAST(outage_due AS BIGINT) AS outage_due,
+  CAST(0 AS BIGINT) AS share_number FROM kpi"""
+
+DAILY_KPI_TREND_SQL = _KPI_ROWS + """
+SELECT f.mailbox, CAST(f.exported_at AS DATE) AS export_date, k.file_id, k.open_total, k.due_today,
+  k.individual_due, k.outage_due, k.individual_share
+FROM kpi k JOIN export_files f USING (file_id)
+QUALIFY row_number() OVER (PARTITION BY f.mailbox, CAST(f.exported_at AS DATE) ORDER BY f.exported_at DESC, k.file_id DESC) = 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classified_tickets": CLASSIFIED_TICKETS_SQL,
@@ -509,4 +568,11 @@ REFERENCE_SQL = {
     "new_breaches": NEW_BREACHES_SQL,
     "outage_impact": OUTAGE_IMPACT_SQL,
     "breach_rate_by_category": BREACH_RATE_BY_CATEGORY_SQL,
+    "normalize_label": NORMALIZE_LABEL_SQL,
+    "region_label_variants": REGION_LABEL_VARIANTS_SQL,
+    "header_drift": HEADER_DRIFT_SQL,
+    "share_percent": SHARE_PERCENT_SQL,
+    "metrics_to_rows": METRICS_TO_ROWS_SQL,
+    "lookup_metric": LOOKUP_METRIC_SQL,
+    "daily_kpi_trend": DAILY_KPI_TREND_SQL,
 }
