@@ -87,11 +87,17 @@ def attachment_payload(spark: SparkSession, root: str) -> DataFrame:
     return a.select(
         "message_id",
         F.col("att.id").alias("attachment_id"),
-        F.try_to_binary(body, F.lit("base64")).alias("content"),
+        F.when(is_strict_base64(body), F.try_to_binary(body, F.lit("base64"))).alias("content"),
         F.when(body.isNull(), F.col("att.url")).alias("pending_url"),
     )
 
 
+def is_strict_base64(text: Column) -> Column:
+    """Standard base64 (RFC 4648): alphabet characters only, padded to a multiple of four.
+    Spark's decoder alone also accepts unpadded text and embedded white space."""
+    return text.rlike("^[A-Za-z0-9+/]*={0,2}$") & (F.length(text) % 4 == 0)
+
+
 def utc_day(ts: Column) -> Column:
     """Whole days since the epoch of a UTC instant, independent of the session zone."""
     return F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("long")

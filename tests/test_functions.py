@@ -73,3 +73,11 @@ def test_cutoff_and_title(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 2, 28, 23, 59),)], "a timestamp_ntz")
     r = df.select(next_cutoff(F.col("a")).alias("c"), report_label(F.col("a")).alias("t")).collect()[0]
     assert r.c == dt.datetime(2024, 2, 29, 16, 0) and r.t == "Lista na precki - TT 28-02-2024"
+
+
+def test_strict_base64(spark):
+    from slaboard.plans.mailbox import is_strict_base64
+
+    df = spark.createDataFrame([("YWJj",), ("YW==",), ("YW",), ("YW J j",), ("abc$",), ("YQ=a",)], "t string")
+    assert [r.v for r in df.select(is_strict_base64(F.col("t")).alias("v")).collect()] == [
+        True, True, False, False, False, False]
