@@ -526,6 +526,64 @@ SELECT f.mailbox, CAST(f.exported_at AS DATE) AS export_date, k.file_id, k.open_
 FROM kpi k JOIN export_files f USING (file_id)
 QUALIFY row_number() OVER (PARTITION BY f.mailbox, CAST(f.exported_at AS DATE) ORDER BY f.exported_at DESC, k.file_id DESC) = 1"""
 
+_PAGE_SHAPE = (
+    '{"value":[{"id":"VARCHAR","receivedDateTime":"VARCHAR","hasAttachments":"BOOLEAN","subject":"VARCHAR",'
+    '"from":{"emailAddress":{"name":"VARCHAR","address":"VARCHAR"}},'
+    '"attachments":[{"@odata.type":"VARCHAR","id":"VARCHAR","name":"VARCHAR","contentBytes":"VARCHAR"}]}]}'
+)
+
+# Listed messages once per id, from the JSON bodies of the listing pages.
+MESSAGES_CTE = f"""
+listed AS (SELECT page_id, mailbox, unnest(from_json(body, '{_PAGE_SHAPE}').value) AS m FROM mail_pages),
+msgs AS (
+  SELECT mailbox, m.id AS message_id, CAST(m.receivedDateTime AS TIMESTAMPTZ) AS received_at,
+    m.hasAttachments AS has_attachments, m.subject AS subject, m."from".emailAddress.address AS sender,
+    COALESCE(m.attachments, []) AS attachments
+  FROM listed QUALIFY row_number() OVER (PARTITION BY m.id ORDER BY page_id) = 1
+),
+export_mail AS (
+  SELECT * FROM msgs
+  WHERE lower(COALESCE(subject, '')) LIKE '%{config.EXPORT_KEYWORD}%' AND lower(COALESCE(sender, '')) = '{config.EXPORT_SENDER}'
+)"""
+
+_SHEET = (
+    f"a['@odata.type'] = '{config.FILE_ATTACHMENT}' AND "
+    "(lower(a['name']) LIKE '%.xlsx' OR lower(a['name']) LIKE '%.xls')"
+)
+
+MATCHING_MESSAGES_SQL = "WITH " + MESSAGES_CTE + """
+SELECT message_id, mailbox, received_at, COALESCE(subject, '') AS subject, COALESCE(sender, '') AS sender FROM export_mail"""
+
+NEWEST_MESSAGES_SQL = "WITH " + MESSAGES_CTE + f"""
+SELECT * FROM (
+  SELECT mailbox, CAST(row_number() OVER (PARTITION BY mailbox ORDER BY received_at DESC, message_id) AS INTEGER) AS rank,
+    message_id, received_at FROM msgs
+) WHERE rank <= {config.NEWEST_MESSAGES}"""
+
+RECENT_MESSAGES_SQL = "WITH " + MESSAGES_CTE + """
+SELECT message_id, mailbox, received_at FROM msgs
+WHERE has_attachments AND received_at >= TIMESTAMPTZ '2024-02-15 06:30:00+00' - INTERVAL 1 DAY"""
+
+SPREADSHEET_ATTACHMENTS_SQL = "WITH " + MESSAGES_CTE + f""",
+atts AS (SELECT message_id, CAST(i AS INTEGER) AS ordinal, attachments[i + 1] AS a FROM msgs, range(len(attachments)) t(i))
+SELECT message_id, ordinal, a['id'] AS attachment_id, a['name'] AS name, COALESCE(length(a['contentBytes']) > 0, false) AS has_body
+FROM atts WHERE {_SHEET}"""
+
+FIRST_MATCH_SQL = "WITH " + MESSAGES_CTE + f""",
+ranked AS (
+  SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS received_date,
+    list_filter(attachments, lambda a: {_SHEET})[1] AS sheet
+  FROM export_mail
+  QUALIFY row_number() OVER (PARTITION BY mailbox, CAST(timezone('UTC', received_at) AS DATE) ORDER BY received_at DESC, message_id) = 1
+)
+SELECT mailbox, received_date, message_id, sheet['id'] AS attachment_id, sheet['name'] AS attachment_name FROM ranked"""
+
+EXPORT_DELIVERY_LATENCY_SQL = "WITH " + MESSAGES_CTE + f"""
+SELECT f.file_id, f.mailbox, timezone('UTC', f.exported_at - INTERVAL {config.LOCAL_UTC_OFFSET_HOURS} HOUR) AS exported_utc,
+  m.received_at,
+  CAST(trunc(epoch(m.received_at) - epoch(timezone('UTC', f.exported_at - INTERVAL {config.LOCAL_UTC_OFFSET_HOURS} HOUR))) AS BIGINT) AS delay_seconds
+FROM export_files f JOIN msgs m ON m.message_id = f.message_id"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classified_tickets": CLASSIFIED_TICKETS_SQL,
@@ -575,4 +633,10 @@ REFERENCE_SQL = {
     "metrics_to_rows": METRICS_TO_ROWS_SQL,
     "lookup_metric": LOOKUP_METRIC_SQL,
     "daily_kpi_trend": DAILY_KPI_TREND_SQL,
+    "matching_messages": MATCHING_MESSAGES_SQL,
+    "newest_messages": NEWEST_MESSAGES_SQL,
+    "recent_messages": RECENT_MESSAGES_SQL,
+    "spreadsheet_attachments": SPREADSHEET_ATTACHMENTS_SQL,
+    "first_match": FIRST_MATCH_SQL,
+    "export_delivery_latency": EXPORT_DELIVERY_LATENCY_SQL,
 }

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from conftest import normalize, spark_rows
-from slaboard.plans import history, per_export, quality, reports, rows
+from slaboard.plans import history, mailbox, per_export, quality, reports, rows
 from slaboard.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
@@ -57,6 +57,12 @@ QUERIES = {
     "metrics_to_rows": per_export.metrics_to_rows,
     "lookup_metric": per_export.lookup_metric,
     "daily_kpi_trend": per_export.daily_kpi_trend,
+    "matching_messages": mailbox.matching_messages,
+    "newest_messages": mailbox.newest_messages,
+    "recent_messages": mailbox.recent_messages,
+    "spreadsheet_attachments": mailbox.spreadsheet_attachments,
+    "first_match": mailbox.first_match,
+    "export_delivery_latency": mailbox.export_delivery_latency,
 }
 
 
