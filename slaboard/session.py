@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +55,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     and a lost executor costs a re-read rather than a recomputation of the whole lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's source to the executors, once per application, so that Python
+    functions defined in it can be loaded there wherever the job was started from."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    build = tempfile.mkdtemp(prefix="slaboard-package-")
+    shutil.copytree(package, f"{build}/source/slaboard", ignore=shutil.ignore_patterns("__pycache__"))
+    context.addPyFile(shutil.make_archive(f"{build}/slaboard", "zip", f"{build}/source"))
+    _SHIPPED.add(context.applicationId)
