@@ -22,6 +22,7 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 WORD_BYTES = np.array(
     [b if b >= 0x80 or chr(b).isalnum() else 0 for b in bytes(range(256)).lower()], dtype=np.uint8
 )
+_TO_WORDS = bytes(b or 32 for b in WORD_BYTES.tolist())
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -45,6 +46,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def plain_words(text: str) -> bytes:
+    """The text's words (see :func:`word_hashes`) with a space before, between and after them."""
+    return b" %s " % b" ".join(text.encode().translate(_TO_WORDS).split())
+
+
 def _power(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n-1, modulo 2^64."""
     have = _powers.get(int(base))

@@ -61,8 +61,8 @@ SELECT string_agg(piece, '' ORDER BY position) AS text
 FROM tokens JOIN vocabulary USING (token) GROUP BY word ORDER BY word
 """
 
-WORDS_AT_ONCE = 50_000  # rows of one query follow from this
-WORDS_KEPT = 400_000  # words whose tokens a worker remembers
+WORDS_AT_ONCE = 10_000  # rows of one query follow from this
+WORDS_KEPT = 250_000  # words whose tokens a worker remembers
 LONG_TEXT = 1 << 20
 
 
@@ -72,12 +72,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def default_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The ranks of the multilingual tokenizer in ``folder``, or in that named by TOKENIZER_DIR."""
+    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 class Codec:
     """Encodes and decodes in one Python process, by queries to an in-process DuckDB."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         pairs = [
             ((ranks[token[:k]] << 32) + ranks[token[k:]], rank)
             for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
@@ -201,7 +206,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], tokens: str = "token_ids",
 def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document: how many tokens it has, and digests of its ids and of the text decoded
     from them, by which two tokenizations of a corpus can be compared without moving them."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    ranks = default_ranks(tokenizer_dir)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return decode(encode(docs, ranks), ranks).select(
         "doc_id",

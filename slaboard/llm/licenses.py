@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaboard.llm.batches import WORD_BYTES, text_slices
+from slaboard.llm.batches import plain_words, text_slices
 from slaboard.session import ship_package
 from slaboard.sources.tables import read_table
 
@@ -48,7 +48,6 @@ PERMITTED = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc
 _TAG_LINE = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _SYMBOL = re.compile(r"[()]|[^\s()]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
-_TO_WORDS = bytes(b or 32 for b in WORD_BYTES.tolist())
 
 SCAN_TYPE = (
     "struct<n_words: bigint, places: array<struct<label: string, word: bigint, base: boolean>>,"
@@ -116,8 +115,7 @@ class Scanner:
         self.find.make_automaton()
 
     def scan(self, text: str) -> dict:
-        words = text.encode().translate(_TO_WORDS).split()
-        line = f" {b' '.join(words).decode()} "
+        line = plain_words(text).decode()
         places, tagged, seen, word = [], False, 0, 0
         hits = sorted((end - length, label, base) for end, (length, label, base) in self.find.iter(line))
         for start, label, base in hits:
@@ -136,7 +134,7 @@ class Scanner:
             verdicts.append(allowed)
             names += named
         return {
-            "n_words": len(words), "places": places, "identifiers": sorted(set(names)),
+            "n_words": line.count(" ") - 1 if line.strip(" ") else 0, "places": places, "identifiers": sorted(set(names)),
             "permitted": all(verdicts) if verdicts else None,
         }
 

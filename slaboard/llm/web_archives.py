@@ -23,16 +23,17 @@ LEAST_SHARED = 1_000  # bytes from which equal payloads are stored once
 RECORDS_A_FILE = 20_000
 
 
-def plan_records(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
+def plan_records(pages: DataFrame, folder: str, least_shared: int = LEAST_SHARED) -> DataFrame:
     """``pages`` (page_id, url, html) with digest, size and ``refers_to``: of pages with equal
     payloads of at least ``least_shared`` bytes, all but the one with the largest id refer to
-    that one. Null html is an empty payload."""
+    that one. Null html is an empty payload. The few pages that refer to others are written to
+    ``folder`` first: Spark then knows the table's size, and moves the payloads only if it is large."""
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("payload"))
     digests = pages.select("page_id", F.sha1(F.col("payload").cast("binary")).alias("digest"), F.octet_length("payload").alias("size")).where(F.col("size") >= least_shared)
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     shared = digests.join(kept, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(shared, "page_id", "left")
+    return pages.join(materialize(shared, f"{folder}/shared"), "page_id", "left")
 
 
 def write_archives(records: DataFrame, path: str, records_a_file: int = RECORDS_A_FILE) -> None:
@@ -149,7 +150,7 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page and read the archives back: what each page's record says, with the
     digest of the payload as read; a revisit has the digest of the response it names."""
     folder = run_dir(spark, "web_archives")
-    write_archives(plan_records(read_table(spark, root, "pages")), f"{folder}/archives")
+    write_archives(plan_records(read_table(spark, root, "pages"), folder), f"{folder}/archives")
     number = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return read_archives(spark, f"{folder}/archives", folder).select(
         number("id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
