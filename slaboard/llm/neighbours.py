@@ -39,7 +39,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 def axis_scores(vectors: np.ndarray) -> np.ndarray:
     """How near each vector is to each signed axis of each table: vectors x tables x cells."""
-    width = 1 << (vectors.shape[1] - 1).bit_length()
+    width = max(AXES, 1 << (vectors.shape[1] - 1).bit_length())
     padded = np.zeros((len(vectors), width))
     padded[:, : vectors.shape[1]] = vectors
     signs = np.random.default_rng(11)

@@ -19,7 +19,7 @@ def intervals(changes: DataFrame) -> DataFrame:
     entry again, or removing one that is not there, changes nothing; if both happen at the same
     instant, the removal counts. Rows with a null in any of the four columns are left out."""
     changes = (
-        changes.select("list", F.lower(F.rtrim(F.lit("/"), F.trim("entry"))).alias("entry"), "changed_at", (F.col("action") == "add").alias("on"))
+        changes.select("list", F.lower(F.rtrim(F.trim("entry"), F.lit("/"))).alias("entry"), "changed_at", (F.col("action") == "add").alias("on"))
         .dropna().groupBy("list", "entry", "changed_at").agg(F.min("on").alias("on"))
     )
     order = Window.partitionBy("list", "entry").orderBy("changed_at")
