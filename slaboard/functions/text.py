@@ -42,8 +42,11 @@ def to_int_or_zero(col: Column) -> Column:
     """Read text leniently as a whole number: a decimal number (sign, fraction and exponent
     allowed) truncated toward zero; anything else, non-finite or outside 64 bits, is 0."""
     text = strip_ws(col.cast("string"))
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.coalesce(number.try_cast("long"), F.lit(0).cast("long"))
+    # Plain digits are read as they are: a double would round them above 2^53.
+    plain = text.rlike(r"^[+-]?\d+$")
+    number = F.when(~plain & text.rlike(_DECIMAL), text.try_cast("double"))
+    inside = F.when(F.abs(number) < float(1 << 63), number.try_cast("long"))
+    return F.coalesce(F.when(plain, text.try_cast("long")), inside, F.lit(0).cast("long"))
 
 
 def lower_contains(col: Column, needle: str) -> Column:

@@ -222,41 +222,35 @@ def breach_forecast(spark: SparkSession, root: str, prior_weight: float = 2.0) -
     """Score each open individual SSOD ticket of each export by its chance of breaching before
     the desk's next export.
 
-    The model is a smoothed frequency table learned from earlier snapshots only: for every pair
-    of consecutive exports, an open, not yet breached individual ticket is an example, and it is
-    a positive when its deadline falls before the next export's time. Rates are kept per
-    (desk, region, band of hours left) and accumulated over exports in time order, so an
-    export's scores use only exports strictly before it. Smoothing pulls sparse cells toward the
-    desk's band rate."""
+    The model is a smoothed frequency table. For every export with a successor, an open, not yet
+    breached individual ticket is an example; it is a positive when the desk's next export still
+    has it open, past its deadline. Rates are kept per (desk, region, band of hours left) and
+    accumulated in time order, so an export's scores use only outcomes known by then. Cells with
+    few examples are pulled toward the desk's own rate for the band."""
     t = tickets_of(spark, root)
-    open_rows = t.filter(
-        is_active_in_queue(config.SSOD_QUEUE) & ~is_outage_linked() & F.col("region").isNotNull()
-        & F.col("deadline").isNotNull() & (F.col("deadline") >= F.col("as_of"))
+    is_open = is_active_in_queue(config.SSOD_QUEUE)
+    open_rows = t.filter(is_open & ~is_outage_linked() & F.col("region").isNotNull() & (F.col("deadline") >= F.col("as_of")))
+    in_time = Window.partitionBy("mailbox").orderBy("as_of", "file_id")
+    following = t.select("file_id", "mailbox", "as_of").distinct().select("file_id", F.lead("file_id").over(in_time).alias("next_file"))
+    breaches = t.filter(is_open & (F.col("deadline") < F.col("as_of"))).select(F.col("file_id").alias("next_file"), "ticket_id", F.lit(1).alias("_late")).distinct()
+    rows = open_rows.join(following, "file_id").join(breaches, ["next_file", "ticket_id"], "left").withColumn(
+        "band", hours_to_deadline_band(hours_between(F.col("deadline"), F.col("as_of")))
     )
-    seq = landed_sequence(t).select("file_id", "next_as_of")
-    hours = hours_between(F.col("deadline"), F.col("as_of"))
-    rows = open_rows.join(seq, "file_id").withColumn("band", hours_to_deadline_band(hours))
-
-    # Examples per (desk, export, region, band); only exports with a successor are labelled.
-    labelled = F.col("next_as_of").isNotNull()
-    per_file = rows.groupBy("mailbox", "file_id", "as_of", "region", "band").agg(
-        F.count_if(labelled).alias("_n"),
-        F.count_if(labelled & (F.col("deadline") < F.col("next_as_of"))).alias("_pos"),
-    )
-    # Cumulative counts over strictly earlier exports (examples become known at the next export).
-    w = Window.partitionBy("mailbox", "region", "band").orderBy("as_of", "file_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    learned = per_file.select(
-        "mailbox", "region", "band", "as_of", "file_id",
-        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("seen"),
-        F.coalesce(F.sum("_pos").over(w), F.lit(0)).alias("breached"),
-    )
-    scored = rows.join(learned.select("file_id", "region", "band", "seen", "breached"), ["file_id", "region", "band"], "left")
-    seen = F.coalesce(F.col("seen"), F.lit(0))
-    breached = F.coalesce(F.col("breached"), F.lit(0))
-    prior = F.when(F.col("band") == "0-6h", 0.8).when(F.col("band") == "6-24h", 0.5).otherwise(0.1)
-    score = (breached + prior_weight * prior) / (seen + prior_weight)
+    per_file = rows.groupBy("mailbox", "file_id", "as_of", "region", "band").agg(F.count("next_file").alias("_n"), F.count("_late").alias("_pos"))
+
+    def known(counts: DataFrame, *cell: str) -> list[Column]:
+        """Examples and breaches in a cell up to the export before; their outcomes are known."""
+        before = Window.partitionBy("mailbox", *cell).orderBy("as_of", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("_n", "_pos")]
+
+    desk = per_file.groupBy("mailbox", "file_id", "as_of", "band").agg(F.sum("_n").alias("_n"), F.sum("_pos").alias("_pos"))
+    desk_seen, desk_breached = known(desk, "band")
+    desk = desk.select("file_id", "band", ((desk_breached + 1) / (desk_seen + 2)).alias("prior"))
+    own_seen, own_breached = known(per_file, "region", "band")
+    learned = per_file.select("file_id", "region", "band", own_seen.alias("seen"), own_breached.alias("breached")).join(desk, ["file_id", "band"])
+    scored = rows.join(learned, ["file_id", "region", "band"])
+    seen = F.col("seen")
+    score = (F.col("breached") + prior_weight * F.col("prior")) / (seen + prior_weight)
     return scored.select(
         "mailbox", "file_id", "row_no", "ticket_id", "region", "technician", "deadline", "band",
         seen.cast("long").alias("examples"), score.alias("breach_probability"),

@@ -51,16 +51,21 @@ def parse_instant(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
+# Attachment bodies are JSON texts of any length; the parser's own limit would drop their page.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
 def valid_page() -> Column:
     """True when the page body is well-formed JSON."""
-    return F.try_parse_json(F.col("body")).isNotNull()
+    broken = F.from_json("body", "broken string", {**ANY_LENGTH, "columnNameOfCorruptRecord": "broken"})["broken"]
+    return F.col("body").isNotNull() & (F.trim("body") != "") & broken.isNull()
 
 
 def message_scan(pages: DataFrame) -> DataFrame:
     """One row per listed message (a message on two pages gives two rows), in listing order
     (``ordinal``), with sender and attachment records typed. Missing subject or sender fields
     read as ''; absent attachments as an empty list; other text verbatim."""
-    parsed = pages.select("page_id", "mailbox", F.from_json("body", PAGE_JSON).alias("_p"))
+    parsed = pages.select("page_id", "mailbox", F.from_json("body", PAGE_JSON, ANY_LENGTH).alias("_p"))
     exploded = parsed.select("page_id", "mailbox", F.posexplode("_p.value").alias("ordinal", "m"))
     attachments = F.transform(
         F.coalesce(F.col("m.attachments"), F.array().cast(T.ArrayType(ATTACHMENT_JSON))),

@@ -19,6 +19,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Where a stream finds a table's files: a folder, and a pattern for their names. A table is
+    a folder of part files, or one file beside those of other tables."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(root, name), "*.parquet"
+    return root, f"{name}.parquet"
+
+
 class Tables:
     """The four tables of a desk deployment, read lazily from ``root``."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slaboard.plans import reports
 from slaboard.sources import exports
 from slaboard.session import run_dir
-from slaboard.sources.tables import EXPORT_ROWS, Tables
+from slaboard.sources.tables import EXPORT_ROWS, Tables, stream_source
 
 EXPORT_ROWS_SCHEMA = "file_id bigint, row_no int, cells array<string>"
 
@@ -62,7 +62,7 @@ def export_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream every export row into the typed ticket table and return the final table."""
     base = run_dir(spark, "export_stream_ingest")
     query = start_ingest(
-        spark, root, f"{EXPORT_ROWS}.parquet", Tables(spark, root).export_files, f"{base}/tickets", f"{base}/checkpoint"
+        spark, *stream_source(spark, root, EXPORT_ROWS), Tables(spark, root).export_files, f"{base}/tickets", f"{base}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/tickets").select(*exports.TICKET_COLUMNS)
@@ -116,7 +116,7 @@ def streaming_technician_backlog(spark: SparkSession, root: str) -> DataFrame:
     final backlog."""
     base = run_dir(spark, "streaming_technician_backlog")
     query = start_backlog(
-        spark, root, f"{EXPORT_ROWS}.parquet", Tables(spark, root).export_files, f"{base}/state", f"{base}/checkpoint"
+        spark, *stream_source(spark, root, EXPORT_ROWS), Tables(spark, root).export_files, f"{base}/state", f"{base}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/state/backlog").select(*BACKLOG_COLUMNS)

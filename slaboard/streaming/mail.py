@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slaboard.plans.mailbox import utc_date
 from slaboard.sources import mail
 from slaboard.session import run_dir
-from slaboard.sources.tables import MAIL_PAGES
+from slaboard.sources.tables import MAIL_PAGES, stream_source
 
 MAIL_PAGES_SCHEMA = "page_id bigint, mailbox string, fetched_at timestamp, body string"
 
@@ -60,6 +60,6 @@ def start(spark: SparkSession, folder: str, pattern: str, target: str, checkpoin
 def mail_stream_latest_export(spark: SparkSession, root: str) -> DataFrame:
     """Follow the listings as a stream; the final newest export mail per desk and day."""
     base = run_dir(spark, "mail_stream_latest_export")
-    query = start(spark, root, f"{MAIL_PAGES}.parquet", f"{base}/latest", f"{base}/checkpoint")
+    query = start(spark, *stream_source(spark, root, MAIL_PAGES), f"{base}/latest", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/latest").select(*RESULT_COLUMNS)

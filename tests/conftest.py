@@ -18,13 +18,12 @@ from slaboard.session import RECOMMENDED_CONF
 def spark():
     builder = SparkSession.builder.master("local[*]").appName("slaboard-tests")
     conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false"}
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="slaboard-tests-")}
     for key, value in conf.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="slaboard-tests-"))
     yield session
 
 
