@@ -62,7 +62,7 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY word ORDER BY word
 """
 
 WORDS_AT_ONCE = 10_000  # rows of one query follow from this
-WORDS_KEPT = 250_000  # words whose tokens a worker remembers
+WORDS_KEPT = 120_000  # words whose tokens a worker remembers
 LONG_TEXT = 1 << 20
 
 
@@ -82,7 +82,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
         pairs = [
             ((ranks[token[:k]] << 32) + ranks[token[k:]], rank)
             for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
@@ -96,19 +96,20 @@ class Codec:
         self.known = np.zeros(len(self.leads), bool)
         self.known[list(ranks.values())] = True
         self.encoded: dict[str, bytes] = {}
+        self.encoded_before: dict[str, bytes] = {}
         self.decoded: dict[bytes, bytes] = {}
+        self.decoded_before: dict[bytes, bytes] = {}
 
     def _store(self, name: str, **columns) -> None:
-        rows = pa.table(columns)
-        self.db.register("rows_in", rows)
-        self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM rows_in")
+        self.db.register("rows_in", pa.table(columns))
+        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
         self.db.unregister("rows_in")
 
     def _encode_words(self, words: list[str]) -> None:
         spelled = [word.encode() for word in words]
         word = np.repeat(np.arange(len(words)), list(map(len, spelled)))
         letters = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        self._store("spelled", word=word, start=np.arange(len(word)) + word, token=letters)
+        self.db.register("spelled", pa.table({"word": word, "start": np.arange(len(word)) + word, "token": letters}))
         found = self.db.execute(ENCODE_SQL).fetchnumpy()
         packed = found["token"].astype("<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(found["word"], minlength=len(words)))).tolist()
@@ -117,16 +118,22 @@ class Codec:
     def _decode_words(self, words: list[bytes]) -> None:
         tokens = np.frombuffer(b"".join(words), "<u4").astype(np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) // 4 for w in words])
-        self._store("tokens", word=word, position=np.arange(len(word)), token=tokens)
+        self.db.register("tokens", pa.table({"word": word, "position": np.arange(len(word)), "token": tokens}))
         texts = self.db.execute(DECODE_SQL).fetchall()
         self.decoded.update((word, text.encode("latin-1")) for word, (text,) in zip(words, texts, strict=True))
 
     @staticmethod
-    def _learn(words: list, table: dict, look_up) -> None:
-        """Bring ``words`` into ``table``; a table that has grown too large starts anew."""
+    def _learn(words: list, table: dict, before: dict, look_up) -> None:
+        """Bring ``words`` into ``table``. A table that has grown large starts anew; words that
+        still occur are then taken over from the one before."""
         if len(table) > WORDS_KEPT:
+            before.clear()
+            before.update(table)
             table.clear()
-        new = list(set(words).difference(table))
+        new = set(words).difference(table)
+        known = new & before.keys()
+        table.update((word, before[word]) for word in known)
+        new = list(new - known)
         for k in range(0, len(new), WORDS_AT_ONCE):
             look_up(new[k : k + WORDS_AT_ONCE])
 
@@ -135,7 +142,7 @@ class Codec:
         if len(texts) == 1 and len(pieces := list(parts(texts[0]))) > 1:
             return [b"".join(ids for piece in pieces for ids in self.encode([piece]))]
         split = [self.split(text) for text in texts]
-        self._learn([word for words in split for word in words], self.encoded, self._encode_words)
+        self._learn([word for words in split for word in words], self.encoded, self.encoded_before, self._encode_words)
         return [b"".join(map(self.encoded.__getitem__, words)) for words in split]
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
@@ -147,7 +154,7 @@ class Codec:
                 raise ValueError("a token id is not in the vocabulary")
             cuts = [0, *(4 * np.flatnonzero(self.leads[tokens])).tolist(), len(ids)]
             split.append([ids[a:b] for a, b in pairwise(cuts) if a < b])
-        self._learn([word for words in split for word in words], self.decoded, self._decode_words)
+        self._learn([word for words in split for word in words], self.decoded, self.decoded_before, self._decode_words)
         return [b"".join(map(self.decoded.__getitem__, words)) for words in split]
 
 
@@ -181,7 +188,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks)
         for texts in batches:
-            yield pa.array([ids for part in text_slices(texts) for ids in codec.encode(part.to_pylist())], pa.binary())
+            for part in text_slices(texts):  # results leave slice by slice, to keep memory small
+                yield pa.array(codec.encode(part.to_pylist()), pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(run, "binary")(F.col(text)))
 
@@ -195,10 +203,8 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], tokens: str = "token_ids",
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks)
         for packed in batches:
-            yield pa.array(
-                [text for k in range(0, len(packed), 500) for text in codec.decode([ids or b"" for ids in packed[k : k + 500].to_pylist()])],
-                pa.binary(),
-            )
+            for k in range(0, len(packed), 500):
+                yield pa.array(codec.decode([ids or b"" for ids in packed[k : k + 500].to_pylist()]), pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(run, "binary")(F.col(tokens)))
 

@@ -106,7 +106,8 @@ def band_keys(texts: pa.Array, rarity: np.ndarray) -> Iterator[np.ndarray]:
     return (next(row) if n else np.zeros(0, np.int64) for n in np.diff(starts))
 
 
-_PACKED = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
+# Six bytes for a shingle: comparisons move these, and 32 bits of hash tell a pair's shingles apart.
+_PACKED = np.dtype([("shingle", "<u4"), ("weight", "<f2")])
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -139,7 +140,7 @@ def pack(texts: pa.Array, rarity: np.ndarray) -> Iterator[bytes]:
     """Each text's shingles and weights as bytes."""
     found, weights, starts = shingles(texts, rarity)
     rows = np.zeros(len(found), _PACKED)
-    rows["shingle"], rows["weight"] = found, weights
+    rows["shingle"], rows["weight"] = found >> np.uint64(32), weights
     return (rows[a:b].tobytes() for a, b in zip(starts, starts[1:], strict=False))
 
 
