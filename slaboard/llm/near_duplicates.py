@@ -106,14 +106,15 @@ def band_keys(texts: pa.Array, rarity: np.ndarray) -> Iterator[np.ndarray]:
     return (next(row) if n else np.zeros(0, np.int64) for n in np.diff(starts))
 
 
-# Six bytes for a shingle: comparisons move these, and 32 bits of hash tell a pair's shingles apart.
+# Six bytes for a shingle: comparisons move these, and 32 bits of hash tell a
+# pair's shingles apart. Now and then two shingles of a long text share them; one then counts.
 _PACKED = np.dtype([("shingle", "<u4"), ("weight", "<f2")])
 
 
 def similarity(a: bytes, b: bytes) -> float:
     """Weighted Jaccard similarity of two packed texts (see :func:`pack`)."""
     a, b = np.frombuffer(a, _PACKED), np.frombuffer(b, _PACKED)
-    _, i, j = np.intersect1d(a["shingle"], b["shingle"], assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a["shingle"], b["shingle"], return_indices=True)
     shared = np.minimum(a["weight"][i], b["weight"][j]).sum(dtype=float)
     return shared / max(a["weight"].sum(dtype=float) + b["weight"].sum(dtype=float) - shared, 1e-9)
 

@@ -110,6 +110,11 @@ def test_near_duplicates_join_copies_and_leave_others(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0), run_dir(spark, "t")).isEmpty()
 
 
+def test_similarity_allows_shingles_that_share_a_hash():
+    rows = np.array([(5, 1), (5, 1), (6, 1), (7, 1)], near_duplicates._PACKED).tobytes()
+    assert near_duplicates.similarity(rows, rows) == pytest.approx(0.6)
+
+
 def test_blocks_find_the_pairs_that_single_comparisons_find():
     rarity = np.ones(near_duplicates.BUCKETS, np.float32)
     base = prose(7, 80)
