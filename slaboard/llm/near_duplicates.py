@@ -8,9 +8,10 @@ compared by the similarity itself.
 
 Groups of copies may be huge, so pairs within a group are never listed. Equal texts count as one.
 In each band's group the documents are compared with one leader, the one that meets most others.
-Those few that are not like it are then compared with each other inside tasks, in blocks, which
-give back only links. Links then make classes. A document that is like a follower, but not like
-the leader, is found by way of another of the twenty bands, where it or the follower may lead.
+These links join most of a group. Its other pairs are then compared inside tasks, in blocks, which
+give back only links; pairs that are joined already, directly or through others, are passed over,
+since a further link would change no class. So any two documents that share a band are compared or
+joined. All links together make the classes.
 """
 
 from __future__ import annotations
@@ -119,8 +120,10 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(a["weight"].sum(dtype=float) + b["weight"].sum(dtype=float) - shared, 1e-9)
 
 
-def links_in_block(nodes: np.ndarray, packed: list[bytes], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a block whose weighted Jaccard similarity is at least ``threshold``."""
+def links_in_block(nodes: np.ndarray, packed: list[bytes], threshold: float, roots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a block whose weighted Jaccard similarity is at least ``threshold``, without
+    those of one root, if ``roots`` are given. Rows of a frequent root are best put last."""
+    roots = np.arange(len(nodes)) if roots is None else roots
     rows = np.frombuffer(b"".join(packed), _PACKED)
     starts = np.cumsum([0, *(len(x) // _PACKED.itemsize for x in packed)])
     known, kind = np.unique(rows["shingle"], return_inverse=True)
@@ -129,10 +132,13 @@ def links_in_block(nodes: np.ndarray, packed: list[bytes], threshold: float) ->
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     own = np.zeros(len(known))
     for k, (start, stop) in enumerate(zip(starts, starts[1:-1], strict=False)):
+        apart = roots[k + 1 :] != roots[k]
+        if not apart.any():
+            continue
         own[kind[start:stop]] = weight[start:stop]
         shared = np.add.reduceat(np.minimum(own[kind[stop:]], weight[stop:]), starts[k + 1 : -1] - stop)
         own[kind[start:stop]] = 0
-        alike = k + 1 + np.flatnonzero(shared >= threshold * (total[k] + total[k + 1 :] - shared))
+        alike = k + 1 + np.flatnonzero(apart & (shared >= threshold * (total[k] + total[k + 1 :] - shared)))
         found.append((np.full(len(alike), nodes[k]), nodes[alike]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
@@ -167,20 +173,30 @@ def linked_pairs(nodes: DataFrame, texts: DataFrame, rarity: np.ndarray, folder:
     pairs = group.join(leaders, "key").where("node <> leader")
     other = features.select(F.col("node").alias("leader"), F.col("x").alias("y"))
     scored = pairs.select("leader", "node").distinct().join(features, "node").join(other, "leader").select("leader", "node", F.arrow_udf(compare, "double")("x", "y").alias("score"))
-    alike = materialize(scored.where(F.col("score") >= threshold).select("leader", "node"), f"{folder}/followers")
-
-    # Each of a group's blocks meets each other one, and itself, in one task.
-    rest = pairs.join(alike, ["leader", "node"], "left_anti").select("key", "node")
-    blocks = rest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = rest.join(blocks, "key").select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("key", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(features, "node")
+    alike = materialize(scored.where(F.col("score") >= threshold).select(F.col("leader").alias("a"), F.col("node").alias("b")), f"{folder}/followers")
+
+    # The leaders are done. Of the others, those of a group's most frequent root need no comparison
+    # with each other, so only the rest meets the whole group. Bands with the same members count once.
+    roots = components(alike, f"{folder}/led")
+    left = materialize(pairs.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), f"{folder}/left")
+    parts = left.groupBy("key", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    mixed = parts.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"), F.bit_xor("members").alias("members"))
+    mixed = mixed.where("n > most").groupBy("n", "members").agg(F.min(F.struct("key", "main", "most")).alias("one")).select("n", "one.*")
+    blocks = mixed.select("key", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("rest"), F.ceil(F.col("most") / BLOCK).cast("int").alias("mains"))
+
+    # Each block of the rest meets itself and each other block in one task.
+    main = F.col("root") == F.col("main")
+    own = F.when(main, F.col("rest") + F.pmod(F.xxhash64("node"), F.col("mains"))).otherwise(F.pmod(F.xxhash64("node"), F.col("rest"))).cast("int")
+    met_blocks = F.col("rest") + F.when(main, 0).otherwise(F.col("mains"))
+    dealt = left.join(blocks, "key").select("key", "node", "root", main.alias("in_main"), own.alias("own"), F.explode(F.sequence(F.lit(0), met_blocks - 1)).alias("other"))
+    dealt = dealt.select("key", "node", "root", "in_main", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(features, "node")
 
     def compare_block(rows: pa.Table) -> pa.Table:
-        found = links_in_block(rows["node"].to_numpy(), rows["x"].to_pylist(), threshold)
+        rows = rows.sort_by("in_main")
+        found = links_in_block(rows["node"].to_numpy(), rows["x"].to_pylist(), threshold, rows["root"].to_numpy())
         return pa.table(dict(zip(["a", "b"], found, strict=True)))
 
-    return alike.toDF("a", "b").union(dealt.groupBy("key", "low", "high").applyInArrow(compare_block, "a bigint, b bigint"))
+    return alike.union(dealt.groupBy("key", "low", "high").applyInArrow(compare_block, "a bigint, b bigint"))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:

@@ -125,6 +125,17 @@ def test_blocks_find_the_pairs_that_single_comparisons_find():
     assert set(zip(a.tolist(), b.tolist(), strict=True)) == want and want
 
 
+def test_documents_unlike_the_leader_are_compared_with_its_followers(spark):
+    base = prose(15, 200)
+    texts = [" ".join([*prose(16, 24), *base[24:]]), " ".join([*prose(16, 12), *base[12:]]), " ".join(prose(17, 200)), " ".join(base)]
+    rarity = np.ones(near_duplicates.BUCKETS, np.float32)
+    packed = list(near_duplicates.pack(pa.array(texts, pa.large_string()), rarity))
+    assert near_duplicates.similarity(packed[0], packed[3]) < 0.8 <= min(near_duplicates.similarity(packed[1], packed[k]) for k in (0, 3))
+    nodes = spark.createDataFrame([(k, [1]) for k in range(4)], "node long, keys array<long>")  # one group, led by the last
+    links = near_duplicates.linked_pairs(nodes, table(spark, texts, "node long, text string"), rarity, run_dir(spark, "t"), 0.8)
+    assert {frozenset(x) for x in links.collect()} == {frozenset((1, 3)), frozenset((0, 1))}
+
+
 def test_archives_give_back_payloads_that_contain_record_starts(spark):
     fake = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made up to mislead the reader
     shared = "shared " * 300
