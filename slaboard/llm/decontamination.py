@@ -68,7 +68,7 @@ class Searcher:
         self.sizes = np.array([len(x) for x in self.items])
         self.most = np.minimum((self.sizes * edits).astype(int), (self.sizes - Q) // Q)
         self.least = np.maximum(self.sizes - Q + 1 - self.most * Q, 1)
-        self.band = int(max(self.most.max(), 1))
+        self.bands = np.maximum(self.most, 1)  # widths
         grams = [q_grams(x) for x in self.items]
         item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])
         place = np.concatenate([np.arange(len(x)) for x in grams])
@@ -94,28 +94,29 @@ class Searcher:
         row = np.repeat(self.first[which] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, at = self.item[row], np.repeat(at, times)
         diagonal = at - self.place[row] + self.sizes.max()
-        # A band spans twice the edit budget and starts every budget's width: any alignment lies in one.
-        lower = diagonal // self.band
-        item, band, at = np.concatenate([item, item]), np.concatenate([lower, lower - 1]), np.concatenate([at, at])
+        # A band spans twice the item's edit budget and starts every budget's width: any alignment lies in one.
+        lower = diagonal // self.bands[item]
         bands = len(data) + 2 * int(self.sizes.max()) + 2
-        keys, counts = np.unique(item * bands + band + 1, return_counts=True)
-        item, band = keys // bands, keys % bands - 1
-        enough = counts >= self.least[item]
+        group = (np.searchsorted(ends, at, "right") - 1) * len(self.items) + item  # of a document and an item
+        keys, counts = np.unique(np.concatenate([group * bands + lower + 1, group * bands + lower]), return_counts=True)
+        group, band = keys // bands, keys % bands - 1
+        enough = counts >= self.least[group % len(self.items)]
         done = set()
-        for i, b in zip(item[enough].tolist(), band[enough].tolist(), strict=True):
-            start = b * self.band - int(self.sizes.max())
-            doc = int(np.searchsorted(ends, min(max(start + self.sizes[i] // 2, 0), len(data) - 1), "right")) - 1
-            if (i, doc) in done or doc >= len(found):
+        for g, b in zip(group[enough].tolist(), band[enough].tolist(), strict=True):
+            doc, i = divmod(g, len(self.items))
+            width = int(self.bands[i])
+            start = b * width - int(self.sizes.max())
+            if g in done:
                 continue
             low, high = int(ends[doc]), int(ends[doc + 1])
-            start, stop = start - self.band, start + 3 * self.band + int(self.sizes[i])
+            start, stop = start - width, start + 3 * width + int(self.sizes[i])
             region = np.concatenate([np.zeros(max(0, low - start), np.uint8), data[max(start, low) : min(stop, high)], np.zeros(max(0, stop - high), np.uint8)])
             if self.items[i].tobytes() in region.tobytes():
                 edits = 0  # the passage as it is needs no alignment
             else:
                 edits = edit_distance(self.items[i], region, int(self.most[i]))
             if edits <= self.most[i]:
-                done.add((i, doc))
+                done.add(g)
                 found[doc].append({"item_id": self.ids[i], "edits": edits})
         return found
 

@@ -185,3 +185,10 @@ def test_leaks_are_found_within_the_edit_budget(spark):
     got = {r.doc_id: [(p.item_id, p.edits) for p in r.passages] for r in decontamination.contaminated(table(spark, texts), benchmark).collect()}
     assert got.pop(0) == [(1, 0)] and got.pop(1) == [(1, 1)] and not any(got.values())
     assert decontamination.contaminated(table(spark, texts), benchmark.limit(0)).where("size(passages) > 0").isEmpty()
+
+
+def test_short_passages_at_the_start_are_found_beside_long_benchmark_texts():
+    short = [" ".join(prose(20 + k, 15)) for k in range(20)]
+    searcher = decontamination.Searcher(list(range(21)), [*short, " ".join(prose(18, 1500))], decontamination.EDITS)
+    texts = [f"{item} {' '.join(prose(50 + k, 40 + k))}" for k, item in enumerate(short)]
+    assert searcher.search(pa.array(texts, pa.large_string())) == [[{"item_id": k, "edits": 0}] for k in range(20)]
