@@ -44,6 +44,18 @@ LABELLED = """
  3 1.0   0 0.0  30 0.0  1 0  1
  4 0.0   3 1.0   4 1.0  1 0  1
  2 0.0   0 0.0   0 0.0  1 0  1
+12 0.0   2 1.0   3 1.0  1 0  1
+ 1 0.0   3 1.0   2 1.0  1 0  1
+ 6 1.0   2 1.0   3 1.0  1 0  1
+ 2 1.0   4 1.0   5 1.0  1 0  1
+ 9 0.0  60 0.0   2 1.0  1 0  1
+ 5 1.0  50 0.0   2 1.0  1 0  1
+ 4 0.0  90 0.0   0 0.0  1 0  1
+ 7 0.0   8 0.0   0 0.0  1 0  1
+ 3 0.0   5 1.0   0 0.0  1 0  1
+ 8 0.9   7 1.0   9 1.0  1 0  1
+ 2 0.0  40 0.0   4 1.0  1 0  1
+ 6 0.0   4 1.0   3 1.0  1 0  1
  3 1.0   2 1.0   4 1.0  0 0  0
  2 1.0  50 0.0   3 1.0  0 0  0
 20 0.9  60 0.0  40 0.0  0 0  0
@@ -58,6 +70,40 @@ LABELLED = """
 25 0.0   5 0.0  30 0.1  0 0  1
 90 0.0   0 0.0   0 0.0  0 0  1
 18 0.0   7 0.0   0 0.0  0 0  1
+ 4 0.0  60 0.0  80 0.0  0 0  1
+ 3 0.0  25 0.0  40 0.0  0 0  1
+ 9 0.0  45 0.0  70 0.0  0 0  1
+ 2 0.0  90 0.0  20 0.0  0 0  1
+ 5 0.0  60 0.0   7 0.0  0 0  1
+ 7 0.0   5 0.0   9 0.0  0 0  1
+ 3 0.0   6 0.0   4 0.0  0 0  1
+ 8 0.0  11 0.0   6 0.0  0 0  1
+10 0.0   7 0.0  60 0.0  0 0  1
+ 6 0.0   3 1.0  70 0.0  0 0  1
+ 4 0.0   2 1.0  30 0.0  0 0  1
+ 5 0.0   0 0.0  50 0.0  0 0  1
+ 3 0.0  60 0.0   2 0.0  0 0  1
+ 2 0.0   3 0.0   4 0.0  0 0  1
+ 4 0.0   8 0.0   1 0.0  0 0  1
+ 1 0.0   2 0.0   3 0.0  0 0  1
+90 0.0   3 1.0   4 0.0  0 0  1
+30 0.0   5 1.0   2 0.0  0 0  1
+50 0.5   2 1.0   0 0.0  0 0  1
+14 0.0   0 0.0   5 0.0  0 0  1
+40 0.5   3 1.0   3 1.0  0 0  1
+14 0.0   4 1.0   3 1.0  0 0  1
+15 0.5  50 0.0   2 1.0  0 0  1
+14 0.5   2 1.0   3 0.0  0 0  1
+ 5 0.0  80 0.0   4 0.0  0 0  1
+ 3 0.0   2 1.0   2 1.0  0 0  0
+ 5 0.0  30 0.0   9 1.0  0 0  0
+ 6 0.0   5 1.0  12 0.9  0 0  0
+ 7 0.0  40 0.0   8 1.0  0 0  0
+ 6 0.0   4 1.0   0 0.0  0 0  0
+ 5 0.0  50 0.0   2 1.0  0 0  0
+ 8 0.0  30 0.0   3 1.0  0 0  0
+ 2 1.0  60 0.0  70 0.0  0 0  0
+ 3 1.0   2 1.0  60 0.0  0 0  0
 """
 
 SKIPPED = "script|style|noscript|template|svg|textarea|select|iframe|title"

@@ -167,6 +167,14 @@ def test_main_text_keeps_the_article_only(spark):
     assert got[0] == "Head & more\n\nOne two three\n\nEr." and got[1] == got[2] == ""
 
 
+def test_main_text_keeps_short_blocks_between_texts_on_pages_without_article_tags():
+    long = [" ".join(prose(30 + k, 40)) for k in range(3)]
+    kept = ["A short title", long[0], "A heading", long[1], "Who is there?", "Only me.", "Come in, then.", "one thing", "another thing", long[2]]
+    menu = "<div><a href=a>Home</a></div><div><a href=b>News</a></div>"
+    page = f"{menu}{''.join(f'<p>{text}</p>' for text in kept)}{menu}<p>All about us</p>{menu}"
+    assert main_text.extract(page, main_text.train_tree()).split("\n\n") == kept
+
+
 def test_lists_apply_only_while_entries_are_in_force(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('l', 'bad.example', timestamp'2024-01-02', 'add'), ('l', 'bad.example', timestamp'2024-01-05', 'remove'),
         ('l', 'ok.example/Ads/', timestamp'2024-01-01', 'add'), ('l', null, timestamp'2024-01-01', 'add') AS t(list, entry, changed_at, action)""")
