@@ -23,7 +23,7 @@ WORD_BYTES = np.array(
     [b if b >= 0x80 or chr(b).isalnum() else 0 for b in bytes(range(256)).lower()], dtype=np.uint8
 )
 _TO_WORDS = bytes(b or 32 for b in WORD_BYTES.tolist())
-_powers: dict[int, np.ndarray] = {}
+_STRETCH = 1 << 16
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -51,14 +51,30 @@ def plain_words(text: str) -> bytes:
     return b" %s " % b" ".join(text.encode().translate(_TO_WORDS).split())
 
 
+def _first_powers(base: np.uint64, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+# A power is the product of one from each of a base's two short tables: for the place in a stretch
+# of the data, and for the stretch. So no table grows with the longest text that a worker has met.
+_LOW = {int(base): _first_powers(base, _STRETCH) for base in (_BASE, _INVERSE)}
+
+
+def _stretches(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the power of each of the ``n`` first places' stretch starts."""
+    return _first_powers((_LOW[int(base)][-1:] * base)[0], n // _STRETCH + 1)
+
+
 def _power(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n-1, modulo 2^64."""
-    have = _powers.get(int(base))
-    if have is None or len(have) < n:
-        have = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
-        have[0] = 1
-        _powers[int(base)] = have = np.multiply.accumulate(have)
-    return have[:n]
+    return np.multiply.outer(_stretches(base, n), _LOW[int(base)]).ravel()[:n]
+
+
+def _power_at(base: np.uint64, places: np.ndarray, n: int) -> np.ndarray:
+    """``base`` to the powers ``places``, all at most ``n``."""
+    return _stretches(base, n)[places // _STRETCH] * _LOW[int(base)][places % _STRETCH]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,15 +84,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and n+1 offsets that say which words each text has.
 
     A word is a longest run of letters, digits and non-ASCII characters, compared without the
-    case of A-Z. The hash is a polynomial over its bytes: with running sums of byte times power,
+    case of A-Z; another table of ``word_bytes`` makes other words. The hash is a polynomial over its bytes: with running sums of byte times power,
     each word costs one subtraction and one product, however long it is.
     """
     data, offsets = text_bytes(texts)
-    data = WORD_BYTES[data]
+    data = word_bytes[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = data != 0
     first = inside[1:] & ~inside[:-1]
@@ -88,5 +104,5 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(last)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * _power(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    hashes = mix((sums[ends] - sums[starts]) * _power_at(_INVERSE, starts, len(data)))
     return hashes, np.searchsorted(starts, offsets)
