@@ -6,6 +6,9 @@ leading ``by`` keys, so the same code reports one export, a whole history, or a
 its own clock. Jobs take ``(spark, root)`` and report every landed export with its own
 ``exported_at`` as the clock.
 
+``groups`` lists the ``by`` keys that get totals, of zero where a group has no tickets; without it,
+those are the keys that occur in the tickets.
+
 Each table is one aggregate over the tickets (partial aggregation before the shuffle), then
 subtotals and ordering over the aggregated counts; the indicators are ``count_if`` aggregates in
 the same single pass rather than re-reads of the finished tables."""
@@ -82,35 +85,35 @@ def build_active_tickets(tickets: DataFrame) -> DataFrame:
     return tickets.filter(is_active_in_queue(config.SSOD_QUEUE))
 
 
-def build_technician_backlog(tickets: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def build_technician_backlog(tickets: DataFrame, by: Sequence[str] = BY, groups: DataFrame | None = None) -> DataFrame:
     """Individual SSOD tickets by region and technician in three deadline buckets, with region
     subtotals and a grand total per group, in report order."""
     detail = agg.deadline_buckets(tickets.filter(individual_backlog()), [*by, "region", "technician"])
     return agg.with_subtotals(
-        detail, groups_of(tickets, by), by, "region", "technician", BUCKETS, "total"
+        detail, groups or groups_of(tickets, by), by, "region", "technician", BUCKETS, "total"
     )
 
 
-def build_due_today(tickets: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def build_due_today(tickets: DataFrame, by: Sequence[str] = BY, groups: DataFrame | None = None) -> DataFrame:
     """Active SSOD tickets due today or earlier by region and technician, with subtotals."""
     detail = agg.count_by(tickets.filter(due_today_rows()), [*by, "region", "technician"], "total")
     return agg.with_subtotals(
-        detail, groups_of(tickets, by), by, "region", "technician", ["total"], "total"
+        detail, groups or groups_of(tickets, by), by, "region", "technician", ["total"], "total"
     )
 
 
-def build_outage_backlog(tickets: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def build_outage_backlog(tickets: DataFrame, by: Sequence[str] = BY, groups: DataFrame | None = None) -> DataFrame:
     """Outage-linked tickets due by the cutoff by region and outage class, with subtotals."""
     detail = agg.count_by(tickets.filter(outage_due_rows()), [*by, "region", "outage_class"], "total")
     return agg.with_subtotals(
-        detail, groups_of(tickets, by), by, "region", "outage_class", ["total"], "total"
+        detail, groups or groups_of(tickets, by), by, "region", "outage_class", ["total"], "total"
     )
 
 
-def build_classification_counts(tickets: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def build_classification_counts(tickets: DataFrame, by: Sequence[str] = BY, groups: DataFrame | None = None) -> DataFrame:
     """Open individual CSOD tickets per classification, most frequent first, with a total."""
     detail = agg.count_by(tickets.filter(csod_individual_rows()), [*by, "classification"], "total")
-    return agg.with_grand_total(detail, groups_of(tickets, by), by, "classification", "total")
+    return agg.with_grand_total(detail, groups or groups_of(tickets, by), by, "classification", "total")
 
 
 def indicator_counts() -> list[Column]:
@@ -123,11 +126,13 @@ def indicator_counts() -> list[Column]:
     ]
 
 
-def build_kpi_summary(tickets: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def build_kpi_summary(tickets: DataFrame, by: Sequence[str] = BY, groups: DataFrame | None = None) -> DataFrame:
     """The five indicators per group: open SSOD tickets, due today (null keys counted), the
     individual and outage tickets due by the cutoff (as the tables count them) and the
     individual share with its display text."""
     out = tickets.groupBy(*by).agg(*indicator_counts())
+    if groups is not None:
+        out = groups.select(*by).join(out, list(by), "left").fillna(0)
     share = share_percent(F.col("individual_due"), F.col("outage_due"))
     return out.withColumn("individual_share", share).withColumn(
         "share_text", share_text(F.col("individual_share"))
