@@ -151,6 +151,17 @@ def ticket_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return with_closed(state, files).select(*CURRENT_COLUMNS)
 
 
+def deadline_outcome() -> Column:
+    """Whether a ticket that was gone by ``gone_by`` left before its ``deadline`` or after it. It cannot
+    be told if the deadline is missing or fell between the last export that has the ticket and the next."""
+    return (
+        F.when(F.col("deadline").isNull(), "unknown")
+        .when(F.col("gone_by") <= F.col("deadline"), "met")
+        .when(F.col("deadline") < F.col("last_seen"), "missed")
+        .otherwise("unknown")
+    )
+
+
 def closure_deadline_check(spark: SparkSession, root: str) -> DataFrame:
     """For tickets gone from their desk's latest export: whether they left before their last
     known deadline ('met'), after it ('missed'), or cannot be told ('unknown')."""
@@ -160,13 +171,7 @@ def closure_deadline_check(spark: SparkSession, root: str) -> DataFrame:
     closed = with_closed(state, files).filter(F.col("closed"))
     seq = landed_sequence(t).select(F.col("file_id").alias("last_file_id"), F.col("next_as_of").alias("gone_by"))
     out = closed.join(seq, "last_file_id", "left")
-    outcome = (
-        F.when(F.col("deadline").isNull(), "unknown")
-        .when(F.col("gone_by") <= F.col("deadline"), "met")
-        .when(F.col("deadline") < F.col("last_seen"), "missed")
-        .otherwise("unknown")
-    )
-    return out.select("mailbox", "ticket_id", "last_seen", "gone_by", "deadline", outcome.alias("outcome"))
+    return out.select("mailbox", "ticket_id", "last_seen", "gone_by", "deadline", deadline_outcome().alias("outcome"))
 
 
 def outage_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -120,3 +120,31 @@ def streaming_technician_backlog(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/state/backlog").select(*BACKLOG_COLUMNS)
+
+
+def alerts_due(rows: DataFrame, export_files: DataFrame) -> DataFrame:
+    """The tickets among streamed sheet rows that a technician must close by the cutoff, each once for
+    every technician and deadline it has had. The keys of alerts sent are checkpointed state, so copies,
+    later exports and restarts raise none again."""
+    typed = exports.with_clock(exports.typed_rows(rows.join(exports.file_attributes(export_files), "file_id")))
+    due = typed.where(reports.individual_due_rows() & F.col("ticket_id").isNotNull())
+    return due.select("mailbox", "ticket_id", "technician", "deadline").dropDuplicates()
+
+
+def start_alerts(spark: SparkSession, folder: str, pattern: str, export_files: DataFrame, target: str,
+                 checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True):
+    """Start writing deadline alerts for export rows landing in ``folder`` to the Parquet table ``target``,
+    whose metadata log makes each alert appear once."""
+    alerts = alerts_due(read_rows_stream(spark, folder, pattern, files_per_trigger), export_files)
+    writer = alerts.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def deadline_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every export row and return the alerts raised."""
+    base = run_dir(spark, "deadline_alert_stream")
+    files = Tables(spark, root).export_files
+    start_alerts(spark, *stream_source(spark, root, EXPORT_ROWS), files, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/alerts")

@@ -24,8 +24,9 @@ FILES_SCHEMA = (
 
 
 def cells(ticket_id=None, queue=None, order_status=None, region=None, technician=None, outage_id=None,
-          outage_class=None, classification=None, deadline=None, category=None, reported=None) -> list:
+          outage_class=None, classification=None, deadline=None, category=None, reported=None, line=None) -> list:
     row = [None] * 22
+    row[1] = line
     row[0], row[4], row[9] = ticket_id, reported, category
     row[12], row[13], row[15] = outage_id, outage_class, classification
     row[16], row[18], row[19], row[20], row[21] = region, technician, order_status, queue, deadline
@@ -46,3 +47,10 @@ def rows_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 AS_OF = dt.datetime(2024, 1, 15, 9, 0, 0)
+
+
+def write_tables(spark: SparkSession, folder: str, files: DataFrame, rows: DataFrame) -> str:
+    """Store both tables where jobs look for them under ``folder``."""
+    files.write.parquet(f"{folder}/export_files.parquet")
+    rows.write.parquet(f"{folder}/export_rows.parquet")
+    return folder
