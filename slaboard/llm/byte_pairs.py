@@ -4,7 +4,7 @@ A text is split into words by the tokenizer's pattern. Words that a worker has n
 as rows (one for each token position) into a recursive query: it joins neighbouring tokens with
 the merge table and contracts the pair of the lowest rank in each word until no pair is left.
 Decoding joins token ids with the vocabulary and puts the pieces together in an ordered aggregate.
-Words repeat, so each worker keeps what it has encoded and decoded in tables of bounded size.
+Words repeat, so each worker keeps the tokens of those it has met in tables of bounded size.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -57,12 +56,13 @@ SELECT word, token FROM state WHERE NOT live ORDER BY word, start
 """
 
 DECODE_SQL = """
-SELECT string_agg(piece, '' ORDER BY position) AS text
-FROM tokens JOIN vocabulary USING (token) GROUP BY word ORDER BY word
+SELECT item, string_agg(piece, '' ORDER BY position) AS text
+FROM tokens JOIN vocabulary USING (token) GROUP BY item ORDER BY item
 """
 
 WORDS_AT_ONCE = 10_000  # rows of one query follow from this
-WORDS_KEPT = 120_000  # words whose tokens a worker remembers
+WORDS_KEPT = 200_000  # words whose tokens a worker remembers
+TOKENS_AT_ONCE = 200_000  # that one query decodes
 LONG_TEXT = 1 << 20
 
 
@@ -91,14 +91,10 @@ class Codec:
         # DuckDB joins texts, not bytes, so a byte travels as the character with its number.
         self._store("vocabulary", token=list(ranks.values()), piece=[t.decode("latin-1") for t in ranks])
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.leads = np.zeros(max(ranks.values()) + 1, bool)
-        self.leads[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.known = np.zeros(len(self.leads), bool)
+        self.known = np.zeros(max(ranks.values()) + 1, bool)
         self.known[list(ranks.values())] = True
         self.encoded: dict[str, bytes] = {}
         self.encoded_before: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
-        self.decoded_before: dict[bytes, bytes] = {}
 
     def _store(self, name: str, **columns) -> None:
         self.db.register("rows_in", pa.table(columns))
@@ -115,17 +111,10 @@ class Codec:
         ends = (4 * np.cumsum(np.bincount(found["word"], minlength=len(words)))).tolist()
         self.encoded.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
 
-    def _decode_words(self, words: list[bytes]) -> None:
-        tokens = np.frombuffer(b"".join(words), "<u4").astype(np.int64)
-        word = np.repeat(np.arange(len(words)), [len(w) // 4 for w in words])
-        self.db.register("tokens", pa.table({"word": word, "position": np.arange(len(word)), "token": tokens}))
-        texts = self.db.execute(DECODE_SQL).fetchall()
-        self.decoded.update((word, text.encode("latin-1")) for word, (text,) in zip(words, texts, strict=True))
-
-    @staticmethod
-    def _learn(words: list, table: dict, before: dict, look_up) -> None:
-        """Bring ``words`` into ``table``. A table that has grown large starts anew; words that
-        still occur are then taken over from the one before."""
+    def _learn(self, words: list[str]) -> None:
+        """Bring ``words`` into the table of encoded ones. A table that has grown large starts anew; words
+        that still occur are then taken over from the one before."""
+        table, before = self.encoded, self.encoded_before
         if len(table) > WORDS_KEPT:
             before.clear()
             before.update(table)
@@ -135,27 +124,29 @@ class Codec:
         table.update((word, before[word]) for word in known)
         new = list(new - known)
         for k in range(0, len(new), WORDS_AT_ONCE):
-            look_up(new[k : k + WORDS_AT_ONCE])
+            self._encode_words(new[k : k + WORDS_AT_ONCE])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, packed as little-endian unsigned 32-bit integers."""
         if len(texts) == 1 and len(pieces := list(parts(texts[0]))) > 1:
             return [b"".join(ids for piece in pieces for ids in self.encode([piece]))]
         split = [self.split(text) for text in texts]
-        self._learn([word for words in split for word in words], self.encoded, self.encoded_before, self._encode_words)
+        self._learn([word for words in split for word in words])
         return [b"".join(map(self.encoded.__getitem__, words)) for words in split]
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that each text's packed ids stand for."""
-        split = []
-        for ids in packed:
-            tokens = np.frombuffer(ids, "<u4")
-            if len(tokens) and (tokens.max() >= len(self.known) or not self.known[tokens].all()):
-                raise ValueError("a token id is not in the vocabulary")
-            cuts = [0, *(4 * np.flatnonzero(self.leads[tokens])).tolist(), len(ids)]
-            split.append([ids[a:b] for a, b in pairwise(cuts) if a < b])
-        self._learn([word for words in split for word in words], self.decoded, self.decoded_before, self._decode_words)
-        return [b"".join(map(self.decoded.__getitem__, words)) for words in split]
+        tokens = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        if len(tokens) and (tokens.max() >= len(self.known) or not self.known[tokens].all()):
+            raise ValueError("a token id is not in the vocabulary")
+        item = np.repeat(np.arange(len(packed)), [len(ids) // 4 for ids in packed])
+        texts: list[list[bytes]] = [[] for _ in packed]
+        for start in range(0, len(tokens), TOKENS_AT_ONCE):
+            part = slice(start, start + TOKENS_AT_ONCE)
+            self.db.register("tokens", pa.table({"item": item[part], "position": np.arange(len(tokens[part])), "token": tokens[part]}))
+            for k, text in self.db.execute(DECODE_SQL).fetchall():
+                texts[k].append(text.encode("latin-1"))
+        return [b"".join(parts) for parts in texts]
 
 
 def parts(text: str) -> Iterator[str]:
