@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaboard.llm.batches import mix, text_slices, word_hashes
@@ -32,6 +32,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 20, 5  # at the threshold, one pair in 3,000 shares no band
 BLOCK = 256  # documents of a group that a task compares with as many others
 BUCKETS = 1 << 16  # of words, for their document frequencies
+SIEVE_BITS = 1 << 25
 _TABLE = 4096
 
 _random = np.random.default_rng(5)
@@ -151,6 +152,23 @@ def pack(texts: pa.Array, rarity: np.ndarray) -> Iterator[bytes]:
     return (rows[a:b].tobytes() for a, b in zip(starts, starts[1:], strict=False))
 
 
+def sieve(ids: DataFrame, column: str) -> Column:
+    """A condition on ``column`` that holds for all values of ``ids`` (one column of the same name), and
+    as long as these are not very many, for few others. It has a fixed size, ``SIEVE_BITS``, and serves
+    to keep most rows of a large table out of a join's shuffle."""
+    slot = F.pmod(F.xxhash64(column), F.lit(SIEVE_BITS))
+    slots = ids.select(slot.alias("slot")).groupBy(F.expr("slot DIV 64").alias("word"))
+    bits = np.zeros(SIEVE_BITS // 64, np.int64)
+    for word, held in slots.agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))")).collect():
+        bits[word] = held
+
+    def passes(slots: pa.Array) -> pa.Array:
+        slots = slots.to_numpy(zero_copy_only=False)
+        return pa.array((bits[slots // 64] >> slots % 64 & 1).astype(bool))
+
+    return F.arrow_udf(passes, "boolean")(slot)
+
+
 def linked_pairs(nodes: DataFrame, texts: DataFrame, rarity: np.ndarray, folder: str, threshold: float) -> DataFrame:
     """Links (a, b) between similar texts. ``nodes`` has node and its band keys, ``texts`` node
     and text."""
@@ -166,8 +184,9 @@ def linked_pairs(nodes: DataFrame, texts: DataFrame, rarity: np.ndarray, folder:
     sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = materialize(keyed.join(sizes, "key"), f"{folder}/met")
     group = materialize(met.join(met.groupBy("node").agg(F.sum("n").alias("meets")), "node").select("key", "node", "meets"), f"{folder}/group-0")
+    nodes = materialize(group.select("node").distinct(), f"{folder}/met-nodes")
     features = materialize(
-        texts.join(group.select("node").distinct(), "node", "left_semi").select("node", F.arrow_udf(packed, "binary")("text").alias("x")), f"{folder}/features"
+        texts.where(sieve(nodes, "node")).join(nodes, "node", "left_semi").select("node", F.arrow_udf(packed, "binary")("text").alias("x")), f"{folder}/features"
     )
     leaders = group.groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("leader"))
     pairs = group.join(leaders, "key").where("node <> leader")
