@@ -57,8 +57,8 @@ def write_archives(records: DataFrame, path: str, records_a_file: int = RECORDS_
 
 
 def header(name: str) -> Column:
-    """A header field of the record in ``head``; null if it has none."""
-    return F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*(.*?)\r?$", 1), F.lit(""))
+    """A header field of the record in ``head``; null if it has none. Only a line feed ends a line."""
+    return F.nullif(F.regexp_extract("head", rf"(?imd)^{name}:[ \t]*(.*?)\r?$", 1), F.lit(""))
 
 
 def pieces(spark: SparkSession, path: str) -> DataFrame:

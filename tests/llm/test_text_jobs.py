@@ -140,6 +140,7 @@ def test_archives_give_back_payloads_that_contain_record_starts(spark):
     fake = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made up to mislead the reader
     shared = "shared " * 300
     pages = [(1, "http://a/", shared), (2, None, f"<p>{fake}{fake}</p>"), (3, "http://b/\r\nx", shared), (4, "u", None), (5, "u", "WARC/1.0\r\n"), (6, "u", "é" * 700), (7, "u", fake)]
+    pages += [(8 + k, f"http://c/{end}Content-Length: 3", "text") for k, end in enumerate("\u2028\u2029\u0085")]  # ends of lines elsewhere
     folder = run_dir(spark, "t")
     web_archives.write_archives(web_archives.plan_records(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder), f"{folder}/archives")
     got = {r.id: r for r in web_archives.read_archives(spark, f"{folder}/archives", folder).collect()}
