@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding with DuckDB recursive queries inside Spark tasks.
 
-A text is split into words by the tokenizer's pattern. Words that a worker has not met lately go
+A text is split into words by the tokenizer's pattern. Words that a task has not met lately go
 as rows (one for each token position) into a recursive query: it joins neighbouring tokens with
 the merge table and contracts the pair of the lowest rank in each word until no pair is left.
 Decoding joins token ids with the vocabulary and puts the pieces together in an ordered aggregate.
-Words repeat, so each worker keeps the tokens of those it has met in tables of bounded size.
+Words repeat, so each task keeps the tokens of those it has met in tables of bounded size.
 """
 
 from __future__ import annotations
@@ -29,10 +29,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Tokens are spans [start, stop) of bytes; words lie one apart, so that spans touch only inside a
-# word. All places of a word's best pair merge in one step, every second one where they overlap
-# (as in "aaaa"): merging them one by one from the left ends the same, because a merge never
-# makes a pair of lower rank than its own.
+# word. Each step merges every word's leftmost pair of the lowest rank; a word without one is done.
 ENCODE_SQL = """
+WITH RECURSIVE state(word, start, stop, token, live) AS (
+  SELECT word, start, start + 1, token, true FROM spelled
+  UNION ALL (
+    WITH pairs AS (
+      SELECT a.word, a.stop AS middle, b.stop, m.merged, (m.merged << 32) + a.start AS place
+      FROM state a JOIN state b ON b.start = a.stop JOIN merges m ON m.pair = (a.token << 32) + b.token),
+    best AS MATERIALIZED (
+      SELECT word, min(place) >> 32 AS merged, arg_min(middle, place) AS middle, arg_min(stop, place) AS stop
+      FROM pairs GROUP BY word)
+    SELECT s.word, s.start, CASE WHEN s.stop = b.middle THEN b.stop ELSE s.stop END,
+           CASE WHEN s.stop = b.middle THEN b.merged ELSE s.token END, b.word IS NOT NULL
+    FROM state s LEFT JOIN best b ON b.word = s.word
+    WHERE s.live AND s.start IS DISTINCT FROM b.middle)
+)
+SELECT word, token FROM state WHERE NOT live ORDER BY word, start
+"""
+
+# Long words would take a step for each merge, so all places of a word's best pair merge in one step,
+# every second one where they overlap (as in "aaaa"). Merging them one by one from the left ends the
+# same, because a merge never makes a pair of lower rank than its own.
+ENCODE_LONG_SQL = """
 WITH RECURSIVE state(word, start, stop, token, live) AS (
   SELECT word, start, start + 1, token, true FROM spelled
   UNION ALL (
@@ -61,7 +80,8 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY item ORDER BY item
 """
 
 WORDS_AT_ONCE = 10_000  # rows of one query follow from this
-WORDS_KEPT = 200_000  # words whose tokens a worker remembers
+WORDS_KEPT = 200_000  # words whose tokens a task remembers
+LONG_WORD = 64
 TOKENS_AT_ONCE = 200_000  # that one query decodes
 LONG_TEXT = 1 << 20
 
@@ -77,36 +97,35 @@ def default_ranks(folder: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-class Codec:
-    """Encodes and decodes in one Python process, by queries to an in-process DuckDB."""
+def database(name: str, **columns) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with one table."""
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
+    db.register("rows_in", pa.table(columns))
+    db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
+    db.unregister("rows_in")
+    return db
+
+
+class Encoder:
+    """Turns texts into token ids, and remembers the words it has met."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
         pairs = [
             ((ranks[token[:k]] << 32) + ranks[token[k:]], rank)
             for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
         ]
-        self._store("merges", pair=[p for p, _ in pairs], merged=[r for _, r in pairs])
-        # DuckDB joins texts, not bytes, so a byte travels as the character with its number.
-        self._store("vocabulary", token=list(ranks.values()), piece=[t.decode("latin-1") for t in ranks])
+        self.db = database("merges", pair=[p for p, _ in pairs], merged=[r for _, r in pairs])
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.known = np.zeros(max(ranks.values()) + 1, bool)
-        self.known[list(ranks.values())] = True
         self.encoded: dict[str, bytes] = {}
         self.encoded_before: dict[str, bytes] = {}
 
-    def _store(self, name: str, **columns) -> None:
-        self.db.register("rows_in", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
-        self.db.unregister("rows_in")
-
-    def _encode_words(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str], query: str) -> None:
         spelled = [word.encode() for word in words]
         word = np.repeat(np.arange(len(words)), list(map(len, spelled)))
         letters = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         self.db.register("spelled", pa.table({"word": word, "start": np.arange(len(word)) + word, "token": letters}))
-        found = self.db.execute(ENCODE_SQL).fetchnumpy()
+        found = self.db.execute(query).fetchnumpy()
         packed = found["token"].astype("<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(found["word"], minlength=len(words)))).tolist()
         self.encoded.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
@@ -122,9 +141,11 @@ class Codec:
         new = set(words).difference(table)
         known = new & before.keys()
         table.update((word, before[word]) for word in known)
-        new = list(new - known)
-        for k in range(0, len(new), WORDS_AT_ONCE):
-            self._encode_words(new[k : k + WORDS_AT_ONCE])
+        new -= known
+        long = [word for word in new if len(word) > LONG_WORD]
+        for query, some in ((ENCODE_SQL, list(new.difference(long))), (ENCODE_LONG_SQL, long)):
+            for k in range(0, len(some), WORDS_AT_ONCE):
+                self._encode_words(some[k : k + WORDS_AT_ONCE], query)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, packed as little-endian unsigned 32-bit integers."""
@@ -134,6 +155,16 @@ class Codec:
         self._learn([word for words in split for word in words])
         return [b"".join(map(self.encoded.__getitem__, words)) for words in split]
 
+
+class Decoder:
+    """Turns token ids back into bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        # DuckDB joins texts, not bytes, so a byte travels as the character with its number.
+        self.db = database("vocabulary", token=list(ranks.values()), piece=[t.decode("latin-1") for t in ranks])
+        self.known = np.zeros(max(ranks.values()) + 1, bool)
+        self.known[list(ranks.values())] = True
+
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that each text's packed ids stand for."""
         tokens = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
@@ -159,15 +190,6 @@ def parts(text: str) -> Iterator[str]:
 
 
 _SPACE = regex.compile(r"\S(?= \S)")
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(ranks: dict[bytes, int]) -> Codec:
-    """The worker's codec for these ranks; it lives as long as the process."""
-    key = hash(frozenset(ranks.items()))
-    if key not in _codecs:
-        _codecs[key] = Codec(ranks)
-    return _codecs[key]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -177,10 +199,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks)
+        encoder = Encoder(ranks)  # and its memory go when the task ends
         for texts in batches:
             for part in text_slices(texts):  # results leave slice by slice, to keep memory small
-                yield pa.array(codec.encode(part.to_pylist()), pa.binary())
+                yield pa.array(encoder.encode(part.to_pylist()), pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(run, "binary")(F.col(text)))
 
@@ -192,10 +214,10 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], tokens: str = "token_ids",
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks)
+        decoder = Decoder(ranks)
         for packed in batches:
             for k in range(0, len(packed), 500):
-                yield pa.array(codec.decode([ids or b"" for ids in packed[k : k + 500].to_pylist()]), pa.binary())
+                yield pa.array(decoder.decode([ids or b"" for ids in packed[k : k + 500].to_pylist()]), pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(run, "binary")(F.col(tokens)))
 
