@@ -7,12 +7,12 @@ temperature then makes the probabilities honest on a part of the sample that was
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from slaboard.sources.tables import read_table
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
 SAMPLE_SIZE = 3_000
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
