@@ -90,9 +90,9 @@ class FactorisationMachine:
         return np.round(1 / (1 + np.exp(-np.clip(self.bias + total[:, 0] + pairs, -30, 30))), 9)
 
 
-def train(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 6, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorisationMachine:
+def train(examples: list[tuple[np.ndarray, np.ndarray, np.ndarray, int]], epochs: int = 6, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorisationMachine:
     """Fit by stochastic gradients of the log loss with a step for each coordinate (AdaGrad).
-    ``examples`` are (word features, structure features, label 0 or 1)."""
+    ``examples`` are (distinct word features, their counts, structure features, label 0 or 1)."""
     order = np.random.default_rng(seed)
     table = order.normal(0, 0.02, (FEATURES, FACTORS + 1))
     table[:, 0] = 0
@@ -100,9 +100,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 6, r
     share = np.clip(np.mean([label for *_, label in examples]), 0.01, 0.99) if examples else 0.5
     model = FactorisationMachine(float(np.log(share / (1 - share))), table)
     merged = []
-    for words, structure, label in examples:
-        used, counts = np.unique(words, return_counts=True)
-        merged.append((np.concatenate([used, structure]), np.concatenate([counts / max(len(words), 1), np.ones(len(structure))])[:, None], label))
+    for words, counts, structure, label in examples:
+        merged.append((np.concatenate([words, structure]), np.concatenate([counts / max(counts.sum(), 1), np.ones(len(structure))])[:, None], label))
     for _ in range(epochs):
         for k in order.permutation(len(merged)):
             used, x, label = merged[k]
@@ -133,18 +132,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", length:
         rows, done = [], 0
         for part in text_slices(texts):
             words, starts, structure = features(part, recorded_lengths(recorded.slice(done, len(part))))
-            rows += [{"words": words[a:b], "structure": s} for a, b, s in zip(starts, starts[1:], structure, strict=False)]
+            for a, b, s in zip(starts, starts[1:], structure, strict=False):
+                used, counts = np.unique(words[a:b], return_counts=True)  # bounded, however long the text
+                rows.append({"words": used, "counts": counts, "structure": s})
             done += len(part)
-        return pa.array(rows, pa.struct([("words", pa.list_(pa.int32())), ("structure", pa.list_(pa.int32()))]))
+        return pa.array(rows, pa.struct([(name, pa.list_(pa.int32())) for name in ("words", "counts", "structure")]))
 
     found = (
         docs.where(F.col(text).isNotNull()).select("doc_id", F.col(text).alias("text"), F.col(length).cast("double").alias("length"))
         .join(F.broadcast(sample), "doc_id")  # the sample's size is bounded
-        .select("doc_id", "quality", F.arrow_udf(extract, "struct<words: array<int>, structure: array<int>>")("text", "length").alias("x"))
+        .select("doc_id", "quality", F.arrow_udf(extract, "struct<words: array<int>, counts: array<int>, structure: array<int>>")("text", "length").alias("x"))
         .toArrow().sort_by([("doc_id", "ascending")])
     )
     return train([
-        (x["words"].values.to_numpy(), x["structure"].values.to_numpy(), label.as_py())
+        (x["words"].values.to_numpy(), x["counts"].values.to_numpy(), x["structure"].values.to_numpy(), label.as_py())
         for label, x in zip(found.column("quality"), found.column("x"), strict=True)
     ])
 
