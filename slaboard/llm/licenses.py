@@ -46,7 +46,7 @@ TAG = "spdx license identifier"
 PERMITTED = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by-4.0", "unlicense"})
 
 _TAG_LINE = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_SYMBOL = re.compile(r"[()]|[^\s()]+")
+_SYMBOL = re.compile(r"\w+(?:[.:+-]+\w+)*\+?|\S")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 SCAN_TYPE = (
@@ -55,22 +55,27 @@ SCAN_TYPE = (
 )
 
 
-def to_postfix(expression: str) -> list[str]:
+def to_postfix(expression: str, text_follows: bool = False) -> list[str]:
     """A licence expression in postfix order, in lower case: ``with`` binds before ``and``, and
-    that before ``or``. ValueError if it is not well formed."""
+    that before ``or``. ValueError if it is not well formed. If ``text_follows``, the expression ends
+    before the first symbol that cannot continue it."""
     out: list[str] = []
     waiting: list[str] = []
     operand_next = True
     for symbol in _SYMBOL.findall(expression.lower()):
-        if operand_next != (symbol == "(" or symbol not in _BINDS and symbol != ")"):
+        if operand_next:
+            fits = symbol == "(" or symbol not in _BINDS and symbol[0].isalnum()
+        else:
+            fits = symbol in _BINDS or symbol == ")" and "(" in waiting
+        if not fits and text_follows and not operand_next:
+            break
+        if not fits:
             raise ValueError(f"misplaced {symbol!r} in {expression!r}")
         if symbol == "(":
             waiting.append(symbol)
         elif symbol == ")":
-            while waiting and waiting[-1] != "(":
+            while waiting[-1] != "(":
                 out.append(waiting.pop())
-            if not waiting:
-                raise ValueError(f"unopened bracket in {expression!r}")
             waiting.pop()
         elif symbol in _BINDS:
             while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[symbol]:
@@ -128,7 +133,7 @@ class Scanner:
         names, verdicts = [], []
         for expression in _TAG_LINE.findall(text) if tagged else []:
             try:
-                allowed, named = evaluate(to_postfix(expression.strip(" \t*/#->")), self.permitted)
+                allowed, named = evaluate(to_postfix(expression, text_follows=True), self.permitted)
             except ValueError:
                 continue
             verdicts.append(allowed)
