@@ -111,9 +111,10 @@ FURNITURE = frozenset("nav header footer aside form dialog menu button".split())
 ARTICLE = frozenset({"article", "main"})
 CONTAINERS = FURNITURE | ARTICLE | {"div", "section", "ul", "ol", "table", "figure", "span"}
 INLINE = frozenset("a abbr b bdi bdo big br cite code del em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Words in a class or id by which pages name furniture.
+# Words in a class or id by which pages name furniture. After "has", "no", "with" or "without" they tell
+# how a page is laid out instead: the article can stand in such an element.
 NAMED_FURNITURE = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu"""
+    r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu"""
     r"""|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:["'\s_>-]|$)""",
     re.IGNORECASE,
 )

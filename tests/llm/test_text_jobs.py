@@ -39,6 +39,17 @@ def test_tokens_equal_the_reference_tokenizer_and_decode_back(spark):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_short_and_long_words_merge_alike():
+    ranks = byte_pairs.default_ranks()
+    words = [*prose(9, 300), "aaaa", "ababab", "zzzzzzz", "\u00e9\u00e8\u00e9\u00e8"]
+    found = []
+    for query in (byte_pairs.ENCODE_SQL, byte_pairs.ENCODE_LONG_SQL):
+        encoder = byte_pairs.Encoder(ranks)
+        encoder._encode_words(list(dict.fromkeys(words)), query)
+        found.append(encoder.encoded)
+    assert found[0] == found[1]
+
+
 def test_long_texts_are_cut_only_between_words():
     text = " ".join(prose(2, 260_000)) + "\n  end"
     pieces = list(byte_pairs.parts(text))
@@ -56,6 +67,15 @@ def test_licence_places_and_expressions(spark):
     assert found[-1].identifiers == [] and found[-1].permitted is None
 
 
+@pytest.mark.parametrize(("line", "names"), [
+    ("MIT Copyright 2020", ["mit"]), ("MIT, see below", ["mit"]), ("(MIT OR GPL-2.0+) */", ["gpl-2.0+", "mit"]), ("Apache-2.0-->", ["apache-2.0"]),
+    ("MIT) or ISC", ["mit"]), (", MIT", []), ("(MIT Copyright", []),
+])
+def test_text_after_an_identifier_ends_it(line, names):
+    scanner = licenses.Scanner(licenses.PHRASES, licenses.MORE_PHRASES, licenses.PERMITTED)
+    assert scanner.scan(f"# SPDX-License-Identifier: {line}\nmore")["identifiers"] == names
+
+
 @pytest.mark.parametrize(("expression", "allowed"), [("mit or gpl-2.0 and x", True), ("(mit or gpl-2.0) and x", False), ("mit with y and isc", True)])
 def test_expression_precedence(expression, allowed):
     assert licenses.evaluate(licenses.to_postfix(expression), licenses.PERMITTED)[0] is allowed
@@ -70,7 +90,7 @@ def test_malformed_expressions(expression):
 def test_languages_are_told_apart_on_unseen_texts(spark):
     kinds = {"aa": "kalomi", "bb": "struwe"}
     make = lambda lang, seed: " ".join("".join(random.Random(seed * 100 + i).choices(kinds[lang], k=5)) for i in range(30))
-    rows = [(i, make(lang, i), lang) for i, lang in enumerate(["aa", "bb"] * 60)] + [(900, None, "aa"), (901, "?!", None)]
+    rows = [(i, make(lang, i), lang) for i, lang in enumerate(["aa", "bb"] * 60)] + [(900, None, "aa"), (901, "?!", None), (902, "\u00bd \u00b2 7", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = languages.fit_languages(docs.where("doc_id < 80"))
     got = docs.where("doc_id >= 80").select("doc_id", "lang", languages.predict_language(F.col("text"), model).alias("p")).collect()
@@ -168,6 +188,13 @@ def test_main_text_keeps_the_article_only(spark):
     assert got[0] == "Head & more\n\nOne two three\n\nEr." and got[1] == got[2] == ""
 
 
+@pytest.mark.parametrize("name", ["page has-sidebar", "no-sidebar", "layout_x with-menu", "page-without-ads"])
+def test_articles_inside_elements_that_name_the_layout_are_kept(name):
+    text = " ".join(prose(40, 30))
+    page = f'<div class="{name}"><article><p>{text}</p></article><div class="right-sidebar"><article>Read more.</article></div></div>'
+    assert main_text.extract(page, main_text.train_tree()) == text
+
+
 def test_main_text_keeps_short_blocks_between_texts_on_pages_without_article_tags():
     long = [" ".join(prose(30 + k, 40)) for k in range(3)]
     kept = ["A short title", long[0], "A heading", long[1], "Who is there?", "Only me.", "Come in, then.", "one thing", "another thing", long[2]]
