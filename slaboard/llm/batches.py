@@ -1,7 +1,7 @@
 """Arrow helpers that the text operators share inside Python workers.
 
-Operators get columns of texts batch by batch. They cut each batch into slices of a few
-megabytes, so that working memory follows the slice and not the batch, and hash words with array
+Operators get columns of texts batch by batch. They cut each batch into slices of about
+a megabyte, so that working memory follows the slice and not the batch, and hash words with array
 arithmetic over the UTF-8 bytes instead of a Python object for each word.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -27,7 +27,8 @@ _STRETCH = 1 << 16
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """``texts`` in order, nulls as empty texts, cut after about ``size`` bytes (one text at least)."""
+    """``texts`` in order, nulls as empty texts, cut after about ``size`` bytes (one text at least).
+    What earlier batches took then goes back to the system, as workers outlive their tasks."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
@@ -36,6 +37,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
