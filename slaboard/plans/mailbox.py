@@ -19,8 +19,8 @@ from slaboard.sources.tables import Tables
 DAY_SECONDS = 86400
 
 
-def messages_of(spark: SparkSession, root: str) -> DataFrame:
-    return mail.messages(Tables(spark, root).mail_pages)
+def messages_of(spark: SparkSession, root: str, bodies: bool = False) -> DataFrame:
+    return mail.messages(Tables(spark, root).mail_pages, bodies)
 
 
 def message_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +81,7 @@ def first_match(spark: SparkSession, root: str) -> DataFrame:
 def attachment_payload(spark: SparkSession, root: str) -> DataFrame:
     """Per file attachment: its decoded bytes when the listing carries them, else the download
     address still to fetch. Invalid base64 gives neither. Nothing is fetched."""
-    a = mail.indexed_attachments(messages_of(spark, root))
+    a = mail.indexed_attachments(messages_of(spark, root, bodies=True))
     a = a.filter(F.coalesce(F.col("att.kind") == F.lit(config.FILE_ATTACHMENT), F.lit(False)))
     body = F.nullif(F.col("att.body"), F.lit(""))
     return a.select(
@@ -115,8 +115,8 @@ def select_exports(runs: DataFrame, msgs: DataFrame, files: DataFrame,
 
     Runs meet messages through an equi-join on (mailbox, UTC day) over the days the look-back
     can touch, so each run pairs only with its own mailbox's mail of those days."""
-    # Only headers and the first spreadsheet's metadata travel through the shuffles; the
-    # (possibly large) base64 body is joined back for the one attachment each run picks.
+    # Only headers and the first spreadsheet's metadata travel through the shuffles; jobs that
+    # read the sheets join the bodies of the chosen attachments afterwards.
     att = mail.first_spreadsheet(F.col("attachments"))
     headers = msgs.filter(F.coalesce(F.col("has_attachments"), F.lit(False))).select(
         "mailbox", "message_id", "received_at", "subject", "sender",
@@ -138,10 +138,6 @@ def select_exports(runs: DataFrame, msgs: DataFrame, files: DataFrame,
         "run_id", "mailbox", "started_utc", "message_id", "received_at", "attachment_id", "attachment_name",
         "has_body", F.when(~F.col("has_body"), F.col("_url")).alias("pending_url"),
     )
-    bodies = mail.indexed_attachments(msgs.select("message_id", "attachments")).select(
-        "message_id", F.col("att.id").alias("attachment_id"), F.col("att.body").alias("body")
-    ).dropDuplicates(["message_id", "attachment_id"])
-    picked = picked.join(bodies, ["message_id", "attachment_id"], "left")
     keys = files.filter(F.col("message_id").isNotNull()).select("message_id", "attachment_id", "file_id")
     return picked.join(keys, ["message_id", "attachment_id"], "left")
 
@@ -155,14 +151,14 @@ def latest_export(spark: SparkSession, root: str) -> DataFrame:
     """For each report run, the spreadsheet attachment of the newest matching export mail
     among the ten newest recent mails of the run's mailbox."""
     t = Tables(spark, root)
-    out = select_exports(t.report_runs, mail.messages(t.mail_pages), t.export_files)
+    out = select_exports(t.report_runs, mail.messages(t.mail_pages, bodies=False), t.export_files)
     return out.select(*LATEST_EXPORT_COLUMNS)
 
 
 def export_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     """How long each mailed export took from export time (local, UTC+1) to arrival."""
     t = Tables(spark, root)
-    msgs = mail.messages(t.mail_pages).select(F.col("message_id"), "received_at")
+    msgs = mail.messages(t.mail_pages, bodies=False).select("message_id", "received_at")
     files = t.export_files.filter(F.col("message_id").isNotNull())
     joined = files.join(msgs, "message_id")
     exported_utc = local_to_utc(F.col("exported_at"))
@@ -196,7 +192,7 @@ def newest_file_before(runs: DataFrame, files: DataFrame) -> DataFrame:
 def stale_export_runs(spark: SparkSession, root: str) -> DataFrame:
     """Report runs that picked an export older than the newest export available at run time."""
     t = Tables(spark, root)
-    chosen = select_exports(t.report_runs, mail.messages(t.mail_pages), t.export_files).filter(
+    chosen = select_exports(t.report_runs, mail.messages(t.mail_pages, bodies=False), t.export_files).filter(
         F.col("file_id").isNotNull()
     ).select("run_id", F.col("file_id").alias("chosen_file_id"))
     chosen = chosen.join(
@@ -214,7 +210,7 @@ def missing_report_days(spark: SparkSession, root: str, start: dt.date = dt.date
     no run found an export ('no_export')."""
     t = Tables(spark, root)
     runs = t.report_runs
-    found = select_exports(runs, mail.messages(t.mail_pages), t.export_files).select("run_id", F.lit(1).alias("_found"))
+    found = select_exports(runs, mail.messages(t.mail_pages, bodies=False), t.export_files).select("run_id", F.lit(1).alias("_found"))
     per_day = runs.join(found, "run_id", "left").groupBy("mailbox", F.to_date("started_local").alias("report_date")).agg(
         F.count(F.lit(1)).alias("runs"), F.count("_found").alias("_found")
     )

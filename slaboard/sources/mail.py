@@ -93,9 +93,23 @@ def message_scan(pages: DataFrame) -> DataFrame:
     )
 
 
-def messages(pages: DataFrame) -> DataFrame:
-    """Listed messages once per id (repeats across pages are identical copies)."""
-    return message_scan(pages).drop("page_id", "ordinal").dropDuplicates(["message_id"])
+def messages(pages: DataFrame, bodies: bool = True) -> DataFrame:
+    """Listed messages once per id (repeats across pages are identical copies). Removing repeats shuffles
+    whole messages: without ``bodies``, only the first character of each attachment's body is kept, which
+    still tells that there is one."""
+    listed = message_scan(pages).drop("page_id", "ordinal")
+    if not bodies:
+        listed = listed.withColumn("attachments", F.transform("attachments", lambda a: a.withField("body", F.left(a["body"], F.lit(1)))))
+    return listed.dropDuplicates(["message_id"])
+
+
+def attachment_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bodies of the ``wanted`` attachments (``message_id``, ``attachment_id``), each once."""
+    keys = ["message_id", "attachment_id"]
+    listed = indexed_attachments(message_scan(pages).select("message_id", "attachments")).select(
+        "message_id", F.col("att.id").alias("attachment_id"), F.col("att.body").alias("body")
+    )
+    return listed.join(wanted.select(*keys), keys, "left_semi").dropDuplicates(keys)
 
 
 def is_spreadsheet(att: Column) -> Column:
