@@ -1,5 +1,6 @@
 """What a desk watches between its daily reports: backlog by region and day, load per technician, work
-that stands still, lines that keep failing, and the monthly balance of tickets.
+that stands still, lines that keep failing, likely outages, how long faults stay open, and the monthly
+balance of tickets.
 
 Each job reduces the sheet rows to one row per ticket or per report line first; grids, runs and balances
 are then built from these."""
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 
 from slaboard import config
 from slaboard.functions.dates import hours_between, parse_dayfirst, seconds_between
+from slaboard.functions.text import null_if_missing
 from slaboard.operators.aggregates import deadline_buckets
 from slaboard.operators.filters import is_active_in_queue
 from slaboard.operators.ordering import top_k
 from slaboard.plans import history, reports
 from slaboard.plans.per_export import landed_sequence
 from slaboard.plans.reports import tickets_of
+from slaboard.sources.exports import cell, file_attributes
+from slaboard.sources.tables import Tables
 
 TICKET = ["mailbox", "ticket_id"]
+MUNICIPALITY = 7  # the cell with a ticket's municipality
 WATCHED = ["ticket_status", "order_status", "technician", "deadline", "last_remark"]
 
 
@@ -106,3 +111,54 @@ def monthly_deadline_report(spark: SparkSession, root: str) -> DataFrame:
         "mailbox", "region", "month", (F.col("closing") - F.col("entered") + F.col("gone")).alias("opening"), "entered", "gone", "closing",
         *outcomes, F.when(decided > 0, F.col("met") / decided).alias("met_share"),
     )
+
+
+def outage_suspects(spark: SparkSession, root: str, gap_minutes: int = 60, least: int = 3) -> DataFrame:
+    """Faults of one municipality that were reported close together, each at most ``gap_minutes`` after the
+    one before: a likely outage that nobody marked, or individual tickets that belong to a marked one.
+    Groups of fewer than ``least`` tickets, or without an individual one, are left out."""
+    tables = Tables(spark, root)
+    rows = tables.export_rows.join(file_attributes(tables.export_files), "file_id")
+    value = lambda position: null_if_missing(cell(F.col("cells"), position))
+    rows = rows.select(
+        "mailbox", value(0).alias("ticket_id"), F.struct("as_of", "file_id", -F.col("row_no")).alias("age"),
+        F.struct(value(4).alias("reported_at"), value(MUNICIPALITY).alias("municipality"), value(12).alias("outage_id")).alias("values"),
+    )
+    # Copies of a row are equal, so the newest row of a ticket is the same with and without them.
+    tickets = rows.where("ticket_id IS NOT NULL").groupBy(*TICKET).agg(F.max_by("values", "age").alias("values"))
+    tickets = tickets.select(*TICKET, "values.*").withColumn("reported", parse_dayfirst(F.col("reported_at")))
+    # A session ends before its gap is full, and reports are timed to the second.
+    session = F.session_window("reported", f"{gap_minutes * 60_000 + 1} milliseconds")
+    groups = tickets.where("reported IS NOT NULL AND municipality IS NOT NULL").groupBy("mailbox", "municipality", session).agg(
+        F.min("reported").alias("first_reported"), F.max("reported").alias("last_reported"), F.count("*").alias("tickets"),
+        F.sort_array(F.collect_list(F.when(F.col("outage_id").isNull(), F.col("ticket_id")))).alias("ticket_ids"),
+        F.sort_array(F.collect_set("outage_id")).alias("outage_ids"),
+    )
+    return groups.where((F.col("tickets") >= least) & (F.size("ticket_ids") > 0)).drop("session_window")
+
+
+def open_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per desk and category, the share of faults still open so many days after they were reported. A
+    ticket counts for the days on which exports could show it, whether it has gone since or not (the
+    product-limit estimate), so unfinished tickets and those reported before the first export are fair."""
+    t = tickets_of(spark, root)
+    by_time = F.struct("as_of", "file_id")
+    tickets = history.appearances(t, ["reported_at", "category"]).groupBy(*TICKET).agg(
+        F.min("as_of").alias("first_seen"), F.max("as_of").alias("last_seen"), F.max_by("file_id", by_time).alias("last_file_id"),
+        F.min_by(F.struct("reported_at", "category"), by_time).alias("first"),
+    )
+    ends = landed_sequence(t).select(F.col("file_id").alias("last_file_id"), F.col("next_as_of").alias("gone_by"))
+    tickets = tickets.join(ends, "last_file_id").withColumn("reported", parse_dayfirst(F.col("first.reported_at")))
+    watched = tickets.where("reported <= first_seen AND first.category IS NOT NULL").select(
+        "mailbox", "first.category", F.datediff("first_seen", "reported").alias("start"),
+        F.datediff(F.coalesce("gone_by", "last_seen"), "reported").alias("end"), F.col("gone_by").isNotNull().cast("int").alias("gone"),
+    ).where("start < end")
+    change = lambda age, joined, gone: F.struct(age.alias("age_days"), F.lit(joined).alias("joined"), gone.alias("gone"))
+    changes = watched.select("mailbox", "category", F.inline(F.array(
+        change(F.col("start") + 1, 1, F.lit(0)), change(F.col("end"), 0, F.col("gone")), change(F.col("end") + 1, -1, F.lit(0)),
+    )))
+    ages = changes.groupBy("mailbox", "category", "age_days").agg(F.sum("joined").alias("joined"), F.sum("gone").alias("gone"))
+    so_far = Window.partitionBy("mailbox", "category").orderBy("age_days")
+    ages = ages.withColumn("at_risk", F.sum("joined").over(so_far)).where("gone > 0")
+    still_open = F.product(1 - F.col("gone") / F.col("at_risk")).over(so_far)
+    return ages.select("mailbox", "category", "age_days", "at_risk", "gone", still_open.alias("still_open"))
