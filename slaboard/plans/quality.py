@@ -3,7 +3,7 @@ that repeat inside an export, files landed more than once, and label spelling va
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaboard import config
@@ -18,16 +18,24 @@ def landing_counts(export_rows: DataFrame) -> DataFrame:
     return export_rows.groupBy("file_id", "row_no").agg(F.count(F.lit(1)).alias("_landed"))
 
 
+def cells_digest(cells: Column) -> Column:
+    """16 bytes that stand for a row's cells: equal for equal lists, with null equal to null, and for no others. Null
+    without cells. Rows are compared by it, as their texts are far larger."""
+    length = lambda text: F.coalesce(F.octet_length(text), F.lit(-1)).cast("string")
+    lengths = F.array_join(F.transform(cells, length), ",")
+    return F.substring(F.unhex(F.sha2(F.concat(lengths, F.lit(":"), F.array_join(cells, "")), 256)), 1, 16)
+
+
 def repeated_rows(export_rows: DataFrame) -> DataFrame:
     """Rows (once per file and row number) whose cells equal those of a lower row number of the
     same export, element by element with null equal to null, with the lowest such row number.
 
-    Grouping by (file, cells) finds equal rows with a partially aggregated ``min``; the join
-    back is an equi-join on the same keys (skewed keys are split by adaptive execution)."""
-    rows = exports.distinct_rows(export_rows.select("file_id", "row_no", "cells"))
-    first = rows.groupBy("file_id", "cells").agg(F.min("row_no").alias("first_row_no"))
-    out = rows.join(first, ["file_id", "cells"]).filter(F.col("row_no") > F.col("first_row_no"))
-    return out.select("file_id", "row_no", "first_row_no")
+    Only digests of the cells are shuffled, once. Rows of a re-landed file meet their copies there."""
+    rows = export_rows.select("file_id", "row_no", cells_digest(F.col("cells")).alias("digest"))
+    rows = rows.filter(F.col("file_id").isNotNull() & F.col("digest").isNotNull())
+    first = F.min("row_no").over(Window.partitionBy("file_id", "digest"))
+    out = rows.withColumn("first_row_no", first).filter(F.col("row_no") > F.col("first_row_no"))
+    return out.select("file_id", "row_no", "first_row_no").dropDuplicates(["file_id", "row_no"])
 
 
 def repeated_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
