@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from slaboard.plans.quality import repeated_rows
+import datetime as dt
+from types import SimpleNamespace
+
+from slaboard.plans.quality import quality_summary, repeated_rows
 
 CELLS = [["a", None], ["a", ""], ["a"], [None, "a"], ["a", None], ["ab"], ["a", "b"], ["a,b"], [], [None], [""], ["a", None], [], ["1:a"], ["a", "b"]]
 
@@ -22,3 +25,13 @@ def test_rows_repeat_if_all_cells_are_equal(spark):
 def test_cells_are_not_shuffled(spark):
     plan = repeated_rows(sheet(spark))._jdf.queryExecution().executedPlan().toString()
     assert "cells#" not in plan[: plan.rindex("Exchange")]
+
+
+def test_quality_summary_counts_repeats_without_shuffling_cells(spark):
+    schema = "file_id long, mailbox string, exported_at timestamp_ntz, header array<string>"
+    files = spark.createDataFrame([(k, "m", dt.datetime(2024, 1, 5, 7), None) for k in (1, 2)], schema)
+    summary = quality_summary(spark, SimpleNamespace(export_rows=sheet(spark, 2), export_files=files))
+    found = {row.file_id: (row.rows, row.copies, row.repeated_rows, row.short_rows) for row in summary.collect()}
+    assert found == {1: (15, 2, 4, 15), 2: (1, 1, 0, 1)}
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "cells#" in line.split("]")[0]]
