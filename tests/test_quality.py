@@ -6,6 +6,7 @@ import datetime as dt
 from types import SimpleNamespace
 
 from slaboard.plans.quality import quality_summary, repeated_rows
+from slaboard.sources.exports import rows_once
 
 CELLS = [["a", None], ["a", ""], ["a"], [None, "a"], ["a", None], ["ab"], ["a", "b"], ["a,b"], [], [None], [""], ["a", None], [], ["1:a"], ["a", "b"]]
 
@@ -27,6 +28,14 @@ def test_cells_are_not_shuffled(spark):
     assert "cells#" not in plan[: plan.rindex("Exchange")]
 
 
+def test_only_rows_of_relanded_files_are_shuffled_whole(spark):
+    rows = sheet(spark).union(sheet(spark).where("file_id = 1 AND row_no < 6"))
+    once = rows_once(rows)
+    assert sorted(map(str, once.collect())) == sorted(map(str, sheet(spark).collect()))
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_quality_summary_counts_repeats_without_shuffling_cells(spark):
     schema = "file_id long, mailbox string, exported_at timestamp_ntz, header array<string>"
     files = spark.createDataFrame([(k, "m", dt.datetime(2024, 1, 5, 7), None) for k in (1, 2)], schema)
