@@ -35,6 +35,15 @@ def test_report_store_rerun_replaces_and_clears(spark):
     assert got == [(D1, 3, 9)]
 
 
+def test_small_partitions_are_written_by_many_tasks_but_in_one_file_each(spark):
+    path = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
+    days = spark.range(40).select(F.lit("a").alias("mailbox"), F.date_add(F.lit(D1), F.col("id").cast("int")).alias("report_date"), "id")
+    report_store.write_partitions(days.withColumnRenamed("id", "total"), days.select("mailbox", "report_date"), path, small=True)
+    files = [os.path.basename(f) for f in spark.read.parquet(path).inputFiles()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+    assert report_store.read_partitions(spark, path).count() == 40
+
+
 def _write_rows(spark, folder, name, rows):
     rows_df(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 
