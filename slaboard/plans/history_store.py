@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaboard.plans.history import VERSIONED, appearances
-from slaboard.session import run_dir
-from slaboard.sources.exports import landed_files, ticket_rows
+from slaboard.session import materialize, run_dir
+from slaboard.sources.exports import file_attributes, landed_files, typed_rows
 from slaboard.sources.tables import Tables
 
 SNAPSHOT_EVERY = 16
+MARKS = 1 << 26  # bits that stand for tickets in touched_versions: 8 MB at most
 TICKET = ["mailbox", "ticket_id"]
 _VALUES = "technician string, order_status string, queue string, deadline timestamp_ntz"
 VERSION_SCHEMA = (
@@ -72,13 +73,28 @@ def stored_versions(spark: SparkSession, target: str, merges: int) -> DataFrame:
     return log.withColumn("latest", latest).where("merge = latest").drop("latest")
 
 
+def touched_versions(log: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored versions of the tickets in ``new``, and of a few others. Each ticket in ``new`` marks one
+    of :data:`MARKS` bits, which every task gets, so most other tickets' versions aren't shuffled."""
+    mark = F.pmod(F.xxhash64(*TICKET), F.lit(MARKS))
+    marks = new.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    place = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = log.withColumn("part", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "part")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*log.columns)
+
+
 def merge_appearances(spark: SparkSession, appear: DataFrame, target: str, merge: int) -> None:
     """Merge tickets' appearances in some exports into the versions stored by the merges before. The
     exports may be older than others merged already, or have been merged before. Stored versions and
-    new appearances are shuffled once, by ticket; all else happens within tickets."""
+    new appearances are shuffled once, by ticket; all else happens within tickets. Versions of tickets
+    that aren't in the exports stay where they are, unless the merge writes all tickets."""
     sighting = F.array(F.struct("as_of", F.col("file_id"))).alias("seen")
     new = appear.select(*TICKET, sighting, *VERSIONED, F.lit(None).cast("int").alias("merge"))
-    both = _log(spark, target, _snapshot(merge - 1)).where(F.col("merge") < merge).select(*new.columns).union(new) if merge > 1 else new
+    both = new
+    if merge > 1:
+        log = _log(spark, target, _snapshot(merge - 1)).where(F.col("merge") < merge).select(*new.columns)
+        both = (log if merge == _snapshot(merge) else touched_versions(log, new)).union(new)
     ticket = Window.partitionBy(*TICKET)
     both = both.withColumn("latest", F.max("merge").over(ticket)).withColumn("touched", F.max(F.col("merge").isNull()).over(ticket))
     current = both.where("merge IS NULL OR merge = latest")
@@ -106,13 +122,16 @@ def merge_exports(spark: SparkSession, tables: Tables, target: str) -> None:
     pending = [row[0] for row in batches.orderBy(F.asc_nulls_last("landed_date")).collect()]  # a row for each day
     if not pending:
         return
-    wanted = dates.join(batches.withColumnRenamed("landed_date", "day"), F.col("landed_date").eqNullSafe(F.col("day")))
-    rows = tables.export_rows.join(wanted.select("file_id"), "file_id", "left_semi")
-    # Tickets are typed once for all batches. Each batch then reads its own folder.
-    appear = appearances(ticket_rows(rows, tables.export_files), VERSIONED).join(dates, "file_id")
     work = run_dir(spark, "history_merge_input")
-    appear.hint("rebalance", "landed_date").write.partitionBy("landed_date").parquet(work)
-    appear = spark.read.schema(appear.schema).parquet(work)
+    wanted = dates.join(batches.withColumnRenamed("landed_date", "day"), F.col("landed_date").eqNullSafe(F.col("day"))).drop("day")
+    # Stored, this small table has a known size, and sheet rows needn't be shuffled to meet it.
+    wanted = materialize(file_attributes(tables.export_files).join(wanted, "file_id"), f"{work}/files")
+    # Tickets are typed once for all batches. Each batch then reads its own folder. Copies of a row that
+    # landed again need no removing: an appearance is the ticket's first row in its file either way.
+    typed = typed_rows(tables.export_rows.join(wanted, "file_id"))
+    appear = appearances(typed, VERSIONED).join(wanted.select("file_id", "landed_date"), "file_id")
+    appear.hint("rebalance", "landed_date").write.partitionBy("landed_date").parquet(f"{work}/appearances")
+    appear = spark.read.schema(appear.schema).parquet(f"{work}/appearances")
     for merge, day in enumerate(pending, last + 1):
         merge_appearances(spark, appear.where(F.col("landed_date").eqNullSafe(F.lit(day).cast("date"))), target, merge)
         spark.createDataFrame([(merge, day)], "merge int, landed_date date").coalesce(1).write.mode("append").parquet(f"{target}/merged")

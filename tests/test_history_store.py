@@ -46,6 +46,13 @@ def test_any_order_ends_in_the_batch_history(spark, appear, order, monkeypatch):
         assert changes[2] == (0, 0, 0)
 
 
+def test_merges_leave_other_tickets_where_they_are(spark):
+    log = spark.range(3000).selectExpr("'desk' AS mailbox", "CAST(id % 1000 AS string) AS ticket_id", "id")
+    new = log.where("ticket_id IN ('7', '70', '700')")
+    found = history_store.touched_versions(log, new).collect()
+    assert {r.id for r in found} >= {7, 1007, 2007, 70, 1070, 2070, 700, 1700, 2700} and len(found) < 30
+
+
 def test_late_files_correct_earlier_versions_and_restarts_go_on(spark):
     landed = lambda day: dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone.utc)
     files = files_df(spark, [(k, "desk", AS_OF + dt.timedelta(days=k)) for k in (1, 2, 3)])
